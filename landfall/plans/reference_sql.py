@@ -1,0 +1,7 @@
+"""DuckDB SQL that states what some queries return, over the stage tables as views.
+
+Used by the tests as an independent statement of the landing rules: DuckDB
+parses JSON with its own reader, so agreement checks the Spark expressions.
+"""
+
+QUERIES: dict[str, str] = {}
