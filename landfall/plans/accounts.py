@@ -132,34 +132,57 @@ def scd1_upsert(rows: DataFrame) -> DataFrame:
     )
 
 
-def late_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Rows the ``late='reject'`` option refuses, found by applying the batches in order.
+LATE_SCHEMA = (
+    "batch_minute timestamp_ntz, source_file string, line_no int, account_id bigint, "
+    "updated_at timestamp_ntz, current_from timestamp_ntz"
+)
 
-    Whether a row is late depends on the versions current at the start of
-    its batch, which depends on the rows refused before it, so the batches
-    are applied one after another with :func:`landfall.operators.scd2.apply_batch`.
-    The number of batches is bounded by the minutes of the arrival span, not
-    by the data volume, and each step's state is checkpointed to cut lineage.
-    """
-    from landfall.streaming.state import checkpoint_state
 
-    rows = checkpoint_state(spark, rows.repartition("batch_minute"))
-    minutes = [r["batch_minute"] for r in rows.select("batch_minute").distinct().orderBy("batch_minute").collect()]
-    empty = rows.limit(0).select(
-        *ACCOUNT_VALUES,
-        F.col("updated_at").alias("valid_from"),
-        F.col("updated_at").alias("valid_to"),
-        F.lit(True).alias("is_current"),
+def late_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows the ``late='reject'`` option refuses: a NULL ``updated_at``, or one older than the
+    newest version current for its account when its batch starts.
+
+    Whether a row is refused depends on every earlier batch of its account,
+    so each account's rows are folded in batch order by a small pandas
+    function under ``applyInPandas``; accounts are independent and spread
+    over tasks by the shuffle on ``account_id``.  Rows without an account id
+    match no version, so only a NULL ``updated_at`` refuses them.
+    """
+    tracked = list(TRACKED)
+
+    def _late_fold(pdf):
+        """Apply one account's batches in order under ``late='reject'``; return the refused rows."""
+        import pandas as pd
+
+        current = []
+        refused = []
+        for _, rows in pdf.sort_values(["batch_minute", "source_file", "line_no"]).groupby("batch_minute", sort=True):
+            starts = [v["updated_at"] for v in current]
+            newest = max(starts) if starts else None
+            applied = []
+            for r in rows.to_dict("records"):
+                ts = r["updated_at"]
+                if ts is None or pd.isna(ts) or (newest is not None and ts < newest):
+                    refused.append({**r, "current_from": newest})
+                else:
+                    applied.append(r)
+
+            def differs(v, r):
+                return any(
+                    v[c] is not None and r[c] is not None and not pd.isna(v[c]) and not pd.isna(r[c]) and v[c] != r[c]
+                    for c in tracked
+                )
+
+            current = [v for v in current if not any(differs(v, r) for r in applied)]
+            if not current:
+                current = applied
+        cols = ["batch_minute", "source_file", "line_no", "account_id", "updated_at", "current_from"]
+        return pd.DataFrame(refused, columns=cols)
+
+    cols = ["batch_minute", "source_file", "line_no", "account_id", "updated_at", *TRACKED]
+    keyed = rows.filter(F.col("account_id").isNotNull()).select(*cols)
+    refused = keyed.groupBy("account_id").applyInPandas(_late_fold, LATE_SCHEMA)
+    loose = rows.filter(F.col("account_id").isNull() & F.col("updated_at").isNull()).select(
+        "batch_minute", "source_file", "line_no", "account_id", "updated_at", F.lit(None).cast("timestamp_ntz").alias("current_from")
     )
-    dim = empty
-    rejected_parts = []
-    cols = ["batch_minute", "source_file", "line_no", "account_id", "updated_at"]
-    for m in minutes:
-        batch = rows.filter(F.col("batch_minute") == F.lit(m)).select(*ACCOUNT_VALUES, "updated_at", "batch_minute", "source_file", "line_no")
-        nxt, rejected = scd2.apply_batch(dim.select(*DIMENSION_COLUMNS), batch, "account_id", TRACKED, "updated_at", close_time="updated_at", late="reject")
-        rejected_parts.append(checkpoint_state(spark, rejected.select(*cols, "current_from")))
-        dim = checkpoint_state(spark, nxt.select(*DIMENSION_COLUMNS))
-    out = rejected_parts[0] if rejected_parts else rows.limit(0).select(*cols, F.col("updated_at").alias("current_from"))
-    for part in rejected_parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return refused.unionByName(loose)

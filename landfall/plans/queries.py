@@ -810,3 +810,8 @@ def run_history(spark: SparkSession, folder: str, name: str = "orders", hours: i
         F.col("scheduled_time") >= F.col("_now") - F.expr(f"INTERVAL {int(hours)} HOURS")
     )
     return recent.drop("_now").orderBy(F.desc("scheduled_time"))
+
+
+def scd2_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of broken invariants in the account dimension, one row per check."""
+    return scd2.integrity_report(_dimension(spark, folder), "account_id")
