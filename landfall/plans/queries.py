@@ -36,7 +36,16 @@ def _ts(value: str):
 
 
 def _changes(spark, folder):
-    return od.order_changes(spark, folder, ROOT)
+    # Staged once, like the staging table every consumer of a batch reads:
+    # the merge, the rejects and the reports then share one copy of the
+    # change rows instead of re-deriving them from the stage per use.
+    files, lines, edits = od.stage_tables(spark, folder)
+    landed = checkpoint_state(spark, stage.landed_rows(files, lines, ROOT, "orders"))
+    return checkpoint_state(spark, chg.change_stream(landed, edits))
+
+
+def _account_rows(spark, folder):
+    return checkpoint_state(spark, acc.account_rows(spark, folder, ROOT))
 
 
 def _landed_docs(spark, folder):
@@ -44,7 +53,7 @@ def _landed_docs(spark, folder):
 
 
 def _dimension(spark, folder):
-    return acc.dimension(acc.account_rows(spark, folder, ROOT))
+    return acc.dimension(_account_rows(spark, folder))
 
 
 def _scalar(df: DataFrame):
@@ -599,12 +608,12 @@ def accounts_scd2_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def accounts_scd2_initial_load(spark: SparkSession, folder: str) -> DataFrame:
     """Seed versions from the account records that landed before incremental loading began."""
-    return acc.initial_load(acc.account_rows(spark, folder, ROOT), INCREMENTAL_START)
+    return acc.initial_load(_account_rows(spark, folder), INCREMENTAL_START)
 
 
 def accounts_batch_runs(spark: SparkSession, folder: str) -> DataFrame:
     """One record per accounts run: rows in, versions closed and opened, sizes after."""
-    return acc.batch_runs(acc.account_rows(spark, folder, ROOT))
+    return acc.batch_runs(_account_rows(spark, folder))
 
 
 def scd2_version_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -633,32 +642,32 @@ def scd2_current(spark: SparkSession, folder: str) -> DataFrame:
 
 def typed_accounts_one_pass(spark: SparkSession, folder: str) -> DataFrame:
     """Typed values of every raw account row, unchecked."""
-    return acc.account_rows(spark, folder, ROOT).select("source_file", "line_no", *acc.ACCOUNT_VALUES, "updated_at")
+    return _account_rows(spark, folder).select("source_file", "line_no", *acc.ACCOUNT_VALUES, "updated_at")
 
 
 def account_latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Newest record of each account across all landed records."""
-    return acc.latest_per_key(acc.account_rows(spark, folder, ROOT))
+    return acc.latest_per_key(_account_rows(spark, folder))
 
 
 def scd1_accounts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Type 1 account table after every batch: overwrite on match, insert otherwise."""
-    return acc.scd1_upsert(acc.account_rows(spark, folder, ROOT))
+    return acc.scd1_upsert(_account_rows(spark, folder))
 
 
 def scd2_null_safe_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Account dimension where a change to or from NULL is a real change."""
-    return acc.dimension(acc.account_rows(spark, folder, ROOT), null_safe=True)
+    return acc.dimension(_account_rows(spark, folder), null_safe=True)
 
 
 def scd2_dedupe_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Account dimension keeping only each account's newest record per batch."""
-    return acc.dimension(acc.account_rows(spark, folder, ROOT), dedupe=True)
+    return acc.dimension(_account_rows(spark, folder), dedupe=True)
 
 
 def scd2_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Account records the late-data option refuses: older than the account's current version."""
-    return acc.late_rows(spark, acc.account_rows(spark, folder, ROOT))
+    return acc.late_rows(spark, _account_rows(spark, folder))
 
 
 def account_current_by_branch(spark: SparkSession, folder: str) -> DataFrame:
@@ -797,7 +806,7 @@ def run_history(spark: SparkSession, folder: str, name: str = "orders", hours: i
     if name == "orders":
         runs = od.batch_runs(_changes(spark, folder)).select("batch_minute", "status")
     else:
-        runs = acc.batch_runs(acc.account_rows(spark, folder, ROOT)).select("batch_minute", "status")
+        runs = acc.batch_runs(_account_rows(spark, folder)).select("batch_minute", "status")
     log = runs.select(
         F.lit(name).alias("name"),
         F.lit("SUCCEEDED").alias("state"),

@@ -38,4 +38,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def checkpoint_state(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    # Persist first: the checkpoint write then reads the computed blocks
+    # instead of running the whole plan a second time.
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
