@@ -8,6 +8,11 @@ from landfall.plans import queries as q
 from tests import brute
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
 @pytest.fixture(scope="module")
 def model(small):
     return brute.clean_tables(small)
