@@ -80,3 +80,21 @@ def test_replayed_batch_changes_nothing(spark):
     jobs.apply_orders_batch(spark, state, rows, 0, t)
     assert jobs.read_table(spark, state, "orders").count() == 1
     assert len(jobs.run_log(spark, state).collect()) == 1
+
+
+def test_hourly_report_stream_equals_batch_and_survives_restart(spark, small):
+    from landfall.plans import queries as q
+    from landfall.streaming import reports
+
+    base = tempfile.mkdtemp(prefix="landfall-hourly-")
+    raw, state, ckpt = (os.path.join(base, p) for p in ("raw", "state", "ckpt"))
+    landed = q.orders_raw_landing(spark, small)
+    early = landed.filter(F.col("arrived_at") < F.lit("2026-06-10").cast("timestamp_ntz"))
+    late = landed.filter(F.col("arrived_at") >= F.lit("2026-06-10").cast("timestamp_ntz"))
+    early.write.parquet(os.path.join(raw, "part=1"))
+    reports.start_hourly_landing_report(spark, raw, state, ckpt, available_now=True).awaitTermination()
+    late.write.parquet(os.path.join(raw, "part=2"))
+    reports.start_hourly_landing_report(spark, raw, state, ckpt, available_now=True).awaitTermination()
+    got = sorted(map(tuple, reports.hourly_landing_report(spark, state).collect()))
+    want = sorted(map(tuple, q.landed_orders_per_hour(spark, small).collect()))
+    assert got == want
