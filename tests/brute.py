@@ -200,8 +200,11 @@ def item_values(e):
     }
 
 
-def merge(changes, key_of, values_of):
-    """Apply change rows batch by batch; ``changes`` rows are ``(batch, action, is_update, pos, row)``."""
+def merge(changes, key_of, values_of, sizes=None):
+    """Apply change rows batch by batch; ``changes`` rows are ``(batch, action, is_update, pos, row)``.
+
+    When ``sizes`` is a dict it receives the table's row count after each batch.
+    """
     table: dict = {}
     loose = []
     batches = defaultdict(list)
@@ -229,6 +232,8 @@ def merge(changes, key_of, values_of):
                 ins = [values_of(c[4]) for c in cs if c[1] == "INSERT"]
                 if ins:
                     table[k] = ins
+        if sizes is not None:
+            sizes[b] = sum(len(vs) for vs in table.values()) + len(loose)
     out = [v for vs in table.values() for v in vs]
     return Counter(out + loose)
 
@@ -271,20 +276,37 @@ def clean_tables(folder):
                 rejects.append((b, path, line_no, 0, "ORDERS_CUSTOMERS", reason))
     for (b, cid, name, email, country, action, upd), pos in cust_seen.items():
         customers.append((b, action, upd, pos, {"customer_id": cid, "name": name, "email": email, "country": country}))
+    sizes = {"orders": {}, "customers": {}, "items": {}}
     return {
         "landed": land,
         "changes": ch,
-        "orders": merge(orders, lambda v: (v["order_id"],), lambda v: (v["order_id"], v["order_date"], v["status"], v["customer_id"])),
-        "customers": merge(customers, lambda v: (v["customer_id"],), lambda v: (v["customer_id"], v["name"], v["email"], v["country"])),
+        "orders": merge(orders, lambda v: (v["order_id"],), lambda v: (v["order_id"], v["order_date"], v["status"], v["customer_id"]), sizes["orders"]),
+        "customers": merge(customers, lambda v: (v["customer_id"],), lambda v: (v["customer_id"], v["name"], v["email"], v["country"]), sizes["customers"]),
         "items": merge(
             items,
             lambda v: (v["order_id"], v["item_id"]),
             lambda v: (v["order_id"], v["item_id"], v["product"], v["qty"], v["unit_price"]),
+            sizes["items"],
         ),
         "rejects": Counter(rejects),
+        "sizes": sizes,
     }
 
 
+def batch_runs(model):
+    """``(batch_minute, change_rows, orders_after, customers_after, items_after, rejects_added)`` per minute."""
+    batches = sorted({c[0] for c in model["changes"]})
+    rows = []
+    last = {"orders": 0, "customers": 0, "items": 0}
+    for b in batches:
+        for t in last:
+            last[t] = model["sizes"][t].get(b, last[t])
+        n = sum(1 for c in model["changes"] if c[0] == b)
+        rej = sum(k for r, k in model["rejects"].items() if r[0] == b)
+        rows.append((b, n, last["orders"], last["customers"], last["items"], rej))
+    return rows
+
+
 def scd2(rows, tracked, null_safe=False):
     """Rows are dicts with ``batch``, ``key``, ``ts`` and the values; returns version tuples."""
     versions = []

@@ -72,3 +72,8 @@ def test_account_dimension_matches_model(spark, small):
         for v in brute.scd2(rows, ["status", "balance", "branch"])
     )
     assert _rows(q.accounts_scd2_dimension(spark, small)) == want
+
+
+def test_batch_runs_match_model(spark, small, model):
+    got = sorted(tuple(r)[:6] for r in q.orders_batch_runs(spark, small).collect())
+    assert got == brute.batch_runs(model)
