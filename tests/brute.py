@@ -83,8 +83,16 @@ def minute(t: dt.datetime) -> dt.datetime:
     return t.replace(second=0, microsecond=0)
 
 
-def change_stream(land, edits):
-    """``(batch_minute, source_file, line_no, action, is_update, raw_json, arrived_at)`` rows."""
+def day(t: dt.datetime) -> dt.datetime:
+    return t.replace(hour=0, minute=0, second=0, microsecond=0)
+
+
+def change_stream(land, edits, unit=minute):
+    """``(batch_minute, source_file, line_no, action, is_update, raw_json, arrived_at)`` rows.
+
+    Edits before the row's arrival minute never apply; ``unit`` groups rows
+    and edits into batches (a minute, or a day).
+    """
     by_row = defaultdict(list)
     for e in edits:
         by_row[(e["path"], e["line_no"])].append(e)
@@ -100,7 +108,8 @@ def change_stream(land, edits):
                 break
         per_minute = defaultdict(list)
         for e in effective:
-            per_minute[minute(e["edited_at"])].append(e)
+            per_minute[unit(e["edited_at"])].append(e)
+        m0 = unit(arrived)
         current = text
         if m0 not in per_minute:
             out.append((m0, path, line_no, "INSERT", False, text, arrived))
@@ -238,10 +247,12 @@ def merge(changes, key_of, values_of, sizes=None):
     return Counter(out + loose)
 
 
-def clean_tables(folder):
+def clean_tables(folder, unit=minute, last_batch=None):
     files, lines, edits = load(folder)
     land = landed(files, lines, "orders")
-    ch = change_stream(land, edits)
+    ch = change_stream(land, edits, unit)
+    if last_batch is not None:
+        ch = [c for c in ch if c[0] <= last_batch]
     orders, customers, items, rejects = [], [], [], []
     cust_seen = {}
     for b, path, line_no, action, upd, raw, arrived in ch:

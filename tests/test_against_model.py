@@ -77,3 +77,10 @@ def test_account_dimension_matches_model(spark, small):
 def test_batch_runs_match_model(spark, small, model):
     got = sorted(tuple(r)[:6] for r in q.orders_batch_runs(spark, small).collect())
     assert got == brute.batch_runs(model)
+
+
+def test_daily_merge_matches_model(spark, small):
+    import datetime as dt
+
+    daily = brute.clean_tables(small, unit=brute.day, last_batch=dt.datetime(2026, 6, 28))
+    assert _rows(q.orders_daily_merge(spark, small)) == daily["orders"]
