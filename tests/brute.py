@@ -350,3 +350,33 @@ def scd2(rows, tracked, null_safe=False):
             if r["key"] is None or r["key"] not in live:
                 versions.append({**r, "valid_from": r["ts"], "valid_to": None, "is_current": True})
     return versions
+
+
+def upsert(changes, key_of, values_of):
+    """The upsert option: per batch a key's newest INSERT row replaces or inserts; a delete wins."""
+    table: dict = {}
+    batches = defaultdict(list)
+    for c in changes:
+        batches[c[0]].append(c)
+    for b in sorted(batches):
+        per_key = defaultdict(list)
+        for c in batches[b]:
+            per_key[key_of(c[4])].append(c)
+        for k, cs in per_key.items():
+            if any(c[1] == "DELETE" and not c[2] for c in cs):
+                table.pop(k, None)
+                continue
+            ins = [c for c in cs if c[1] == "INSERT"]
+            if ins:
+                table[k] = values_of(max(ins, key=lambda c: c[3])[4])
+    return Counter(table.values())
+
+
+def qualifying_orders(folder):
+    files, lines, edits = load(folder)
+    out = []
+    for b, path, line_no, action, upd, raw, arrived in change_stream(landed(files, lines, "orders"), edits):
+        v = order_values(raw)
+        if v["order_id"] is not None and v["customer_id"] is not None and v["status"] in VALID:
+            out.append((b, action, upd, (arrived, path, line_no), v))
+    return out

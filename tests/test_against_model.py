@@ -84,3 +84,12 @@ def test_daily_merge_matches_model(spark, small):
 
     daily = brute.clean_tables(small, unit=brute.day, last_batch=dt.datetime(2026, 6, 28))
     assert _rows(q.orders_daily_merge(spark, small)) == daily["orders"]
+
+
+def test_upsert_option_matches_model(spark, small):
+    want = brute.upsert(
+        brute.qualifying_orders(small),
+        lambda v: (v["order_id"],),
+        lambda v: (v["order_id"], v["order_date"], v["status"], v["customer_id"]),
+    )
+    assert _rows(q.orders_upsert_latest(spark, small)) == want
