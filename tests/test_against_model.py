@@ -93,3 +93,16 @@ def test_upsert_option_matches_model(spark, small):
         lambda v: (v["order_id"], v["order_date"], v["status"], v["customer_id"]),
     )
     assert _rows(q.orders_upsert_latest(spark, small)) == want
+
+
+def test_order_status_versions_match_model(spark, small):
+    rows = [
+        {"batch": b, "key": v["order_id"], "ts": b, "status": v["status"], "customer_id": v["customer_id"], "order_date": v["order_date"]}
+        for b, action, upd, pos, v in brute.qualifying_orders(small)
+        if action == "INSERT"
+    ]
+    want = Counter(
+        (v["key"], v["status"], v["customer_id"], v["order_date"], v["valid_from"], v["valid_to"], v["is_current"])
+        for v in brute.scd2(rows, ["status"])
+    )
+    assert _rows(q.order_status_versions(spark, small)) == want
