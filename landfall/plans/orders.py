@@ -10,7 +10,7 @@ final tables as DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import json_values as jv
@@ -176,8 +176,6 @@ def batch_runs(changes: DataFrame, strict: bool = True) -> DataFrame:
         runs = runs.join(df.withColumnRenamed("rows_after", name), "batch_minute", "left")
     rejects = dead_letters(changes, strict).groupBy(F.col("rejected_at").alias("batch_minute")).agg(F.count(F.lit(1)).alias("rejects_added"))
     runs = runs.join(rejects, "batch_minute", "left")
-    from pyspark.sql import Window
-
     upto = Window.orderBy("batch_minute").rowsBetween(Window.unboundedPreceding, 0)
     return runs.select(
         "batch_minute",
@@ -191,11 +189,11 @@ def batch_runs(changes: DataFrame, strict: bool = True) -> DataFrame:
 def one_pass_changes(landed: DataFrame) -> DataFrame:
     """Every landed row as one ``INSERT``/false change row of a single batch."""
     return landed.select(
-        F.lit(None).cast("timestamp_ntz").alias("batch_minute"),
+        F.lit("1970-01-01 00:00:00").cast("timestamp_ntz").alias("batch_minute"),
         "source_file",
         "line_no",
         F.lit("INSERT").alias("action"),
         F.lit(False).alias("is_update"),
         "raw_json",
         "arrived_at",
-    ).withColumn("batch_minute", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    )
