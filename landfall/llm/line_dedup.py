@@ -19,17 +19,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.llm.bloom import contains, probes, twice_seen
 from landfall.llm.words import SPACES
 from landfall.streaming.state import checkpoint_state
 
-SLICES = 16
-PROBES = 3
-
 
 def line_key(line: bytes) -> bytes:
     """What makes lines equal: no white space at the ends, A to Z in lower case."""
@@ -47,65 +44,13 @@ def _digests(text: bytes, min_chars: int) -> list[bytes]:
     return out
 
 
-def _bits(digests: list[bytes], n_bits: int) -> np.ndarray:
-    """Bit positions of each digest in a filter, one row per digest."""
-    halves = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
-    steps = np.arange(PROBES, dtype=np.uint64)
-    return ((halves[:, :1] + steps * (halves[:, 1:] | np.uint64(1))) % np.uint64(n_bits)).astype(np.int64)
-
-
-def _contains(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    return ((bitmap[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1).all(axis=1)
-
-
-def _add(bitmap: np.ndarray, bits: np.ndarray) -> None:
-    np.bitwise_or.at(bitmap, bits.ravel() >> 3, np.uint8(1) << (bits.ravel() & 7).astype(np.uint8))
-
-
 def _texts(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
-def twice_seen(docs: DataFrame, min_chars: int, filter_bytes: int) -> np.ndarray:
-    """Bloom filter of the line keys that at least two rows of ``docs`` hold."""
-    part = filter_bytes // SLICES
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(filter_bytes, np.uint8), np.zeros(filter_bytes, np.uint8)
-        for batch in batches:
-            found = [d for text in _texts(batch.column(0)) for d in set(_digests(text, min_chars)) if d]
-            if not found:
-                continue
-            found.sort()
-            again = np.zeros(len(found), bool)
-            again[1:] = [a == b for a, b in zip(found, found[1:])]
-            bits = _bits(found, 8 * filter_bytes)
-            _add(twice, bits[again | _contains(once, bits)])
-            _add(once, bits)
-        pack = zstandard.ZstdCompressor(level=1).compress
-        for i in range(SLICES):
-            cut = slice(i * part, (i + 1) * part)
-            if once[cut].any():
-                yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "once": [pack(once[cut].tobytes())], "twice": [pack(twice[cut].tobytes())]})
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            for i, *packed in zip(*[c.to_pylist() for c in batch.columns]):
-                more_once, more_twice = (np.frombuffer(unpack(p), np.uint8) for p in packed)
-                once, twice = held.setdefault(i, (np.zeros(part, np.uint8), np.zeros(part, np.uint8)))
-                twice |= more_twice | (once & more_once)
-                once |= more_once
-        for i, (_, twice) in held.items():
-            yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "twice": [twice.tobytes()]})
-
-    local = docs.select("text").mapInArrow(build, "slice int, once binary, twice binary")
-    merged = local.repartition(SLICES, "slice").mapInArrow(merge, "slice int, twice binary")
-    bitmap = np.zeros(filter_bytes, np.uint8)
-    for row in merged.toLocalIterator():
-        bitmap[row["slice"] * part : (row["slice"] + 1) * part] = np.frombuffer(row["twice"], np.uint8)
-    return bitmap
+def _keys(digests: list[bytes]) -> np.ndarray:
+    """The first half of each digest, as a key for the Bloom filters."""
+    return np.frombuffer(b"".join(digests), np.uint64)[::2]
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, filter_mb: int = 8) -> DataFrame:
@@ -123,9 +68,12 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, filter_
     ``filter_mb`` is the size of each Bloom filter.
     """
     spark = docs.sparkSession
-    filter_bytes = filter_mb << 20
     docs = docs.drop("n_lines", "n_dropped")
-    suspected = spark.sparkContext.broadcast(twice_seen(docs, min_chars, filter_bytes))
+
+    def line_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield _keys([d for text in _texts(batch.column(0)) for d in set(_digests(text, min_chars)) if d])
+
+    suspected = spark.sparkContext.broadcast(twice_seen(docs.select("text"), line_keys, filter_mb))
     id_type = docs.schema["doc_id"].dataType
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,12 +84,13 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, filter_
                 rows += [row] * len(own)
                 found += own
             if found:
-                hit = np.flatnonzero(_contains(suspected.value, _bits(found, 8 * filter_bytes)))
+                hit = np.flatnonzero(contains(suspected.value, probes(_keys(found), filter_mb << 20)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.array(rows)[hit])), pa.array([found[i] for i in hit], pa.binary())], ["doc_id", "line"])
 
     schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("line", T.BinaryType())])
     held = checkpoint_state(spark, docs.select("doc_id", "text").mapInArrow(suspects, schema).distinct())
-    shared = held.groupBy("line").agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("keeper")).filter(F.col("docs") >= min_docs)
+    # Saved, so that the join can deal the documents of one frequent line to many tasks.
+    shared = checkpoint_state(spark, held.groupBy("line").agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("keeper")).filter(F.col("docs") >= min_docs))
     dropped = held.join(shared, "line").filter(~F.col("doc_id").eqNullSafe(F.col("keeper"))).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("line").alias("lines"))
 
     names = docs.columns
