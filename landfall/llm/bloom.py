@@ -1,4 +1,4 @@
-"""Bloom filters for keys that a table holds at least twice.
+"""Bloom filters for keys that a table holds, or holds at least twice.
 
 Each task fills two filters, for keys seen once and keys seen twice.  Merging
 tasks joins the bits of the filters, and bits that two tasks have seen once
@@ -37,8 +37,8 @@ def add(bitmap: np.ndarray, bits: np.ndarray) -> None:
     np.bitwise_or.at(bitmap, bits.ravel() >> 3, np.uint8(1) << (bits.ravel() & 7).astype(np.uint8))
 
 
-def twice_seen(table: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]], megabytes: int) -> np.ndarray:
-    """Filter of the keys that at least two rows of ``table`` hold.
+def seen(table: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]], megabytes: int, times: int = 2) -> np.ndarray:
+    """Filter of the keys that at least ``times`` rows of ``table`` hold, one or two.
 
     ``keys`` gives arrays of 64-bit keys for a batch, in which each row names
     a key at most once.
@@ -72,12 +72,12 @@ def twice_seen(table: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.nd
                 once, twice = held.setdefault(i, (np.zeros(part, np.uint8), np.zeros(part, np.uint8)))
                 twice |= more_twice | (once & more_once)
                 once |= more_once
-        for i, (_, twice) in held.items():
-            yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "twice": [twice.tobytes()]})
+        for i, both in held.items():
+            yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "bits": [both[times - 1].tobytes()]})
 
     local = table.mapInArrow(build, "slice int, once binary, twice binary")
-    merged = local.repartition(SLICES, "slice").mapInArrow(merge, "slice int, twice binary")
+    merged = local.repartition(SLICES, "slice").mapInArrow(merge, "slice int, bits binary")
     bitmap = np.zeros(size, np.uint8)
     for row in merged.toLocalIterator():
-        bitmap[row["slice"] * part : (row["slice"] + 1) * part] = np.frombuffer(row["twice"], np.uint8)
+        bitmap[row["slice"] * part : (row["slice"] + 1) * part] = np.frombuffer(row["bits"], np.uint8)
     return bitmap

@@ -27,12 +27,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.bloom import contains, probes, twice_seen
-from landfall.llm.words import chunks, shingle_sets
+from landfall.llm.bloom import contains, probes, seen
+from landfall.llm.words import SHINGLE_BITS, chunks, mix, shingle_sets
 from landfall.streaming.state import checkpoint_state
 
 PERCENT = 80
-ROUNDS = 3
+ROUNDS = 2
 BINS = 64
 #: Shingles known to be frequent, at most. They come last in the common order; any list gives the same links.
 FREQUENT = 200_000
@@ -45,7 +45,7 @@ def _sets(batch: pa.RecordBatch, column: int = 1) -> Iterator[tuple[int, np.ndar
         yield first, *shingle_sets(texts[first:last])
 
 
-def frequent_shingles(docs: DataFrame, one_in: int = 16, least: int = 4) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, one_in: int = 8, least: int = 4) -> np.ndarray:
     """Shingles that at least ``least`` of one in ``one_in`` documents hold, sorted."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,19 +59,48 @@ def frequent_shingles(docs: DataFrame, one_in: int = 16, least: int = 4) -> np.n
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def cells_of(values: np.ndarray, edges: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of each set of which linked sets share one, and the set each belongs to."""
+def cells_of(values: np.ndarray, edges: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of each set of which linked sets share one, the set each belongs to, and its rank there.
+
+    The numbers of the cells grow in the common order of shingles.
+    """
     sizes = np.diff(edges)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     at = np.searchsorted(frequent, values)
     common = np.zeros(len(values), bool)
     inside = at < len(frequent)
     common[inside] = frequent[at[inside]] == values[inside]
-    order = np.lexsort((values, common, owner))
-    rank = np.arange(len(values)) - np.repeat(edges[:-1], sizes)
+    # Ranks with the common shingles last: those before, without and with the common ones.
+    plain = np.append(0, np.cumsum(~common))
+    begin, end = edges[:-1], edges[1:]
+    before = plain[:-1] - np.repeat(plain[begin], sizes)
+    place = np.arange(len(values)) - np.repeat(begin, sizes)
+    rank = np.where(common, np.repeat(plain[end] - plain[begin], sizes) + place - before, before)
     # An overlap of at least PERCENT of a set can miss this many of its shingles and no more.
     first = rank < (sizes - (PERCENT * sizes + 99) // 100 + 1)[owner]
-    return values[order][first], owner[first]
+    return values[first] | common[first].astype(np.uint64) << np.uint64(SHINGLE_BITS), owner[first], rank[first]
+
+
+def set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """A number for each set of shingles, equal for equal sets."""
+    return np.array([xxhash.xxh3_64_intdigest(x.tobytes()) for x in sets], np.uint64).view(np.int64)
+
+
+def count_bins(values: np.ndarray) -> bytes:
+    """Number of shingles per bucket of their hash, 255 at most."""
+    counts = np.bincount((values >> np.uint64(SHINGLE_BITS - 6)).astype(np.int64), minlength=BINS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def pack_set(values: np.ndarray) -> bytes:
+    """Sorted shingle hashes in six bytes each."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpack_set(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // 6, 8), np.uint8)
+    whole[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return whole.view("<u8").ravel()
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -100,7 +129,7 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             both = []
             for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                x, y = unpack_set(x), unpack_set(y)
                 same = len(np.intersect1d(x, y, assume_unique=True))
                 both.append((same, len(x) + len(y) - same))
             same, union = np.array(both, np.int64).reshape(-1, 2).T
@@ -111,22 +140,50 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return second.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long, same long, union long")
 
 
-def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _near(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """``pairs`` without those whose counts per bucket already differ too much.
 
-    Counts per bucket differ by at most the number of shingles that only one
-    set has, and linked sets have at most a ninth of their sizes' sum of those.
+    Counts per bucket, cut at 255, differ by at most the number of shingles
+    that only one set has, and linked sets have at most a ninth of their
+    sizes' sum of those.
     """
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.int32).reshape(-1, BINS).astype(np.int64) for i in (2, 3))
-            keep = pa.array((100 + PERCENT) * np.abs(x - y).sum(axis=1) <= (100 - PERCENT) * (x.sum(axis=1) + y.sum(axis=1)))
+            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int64) for i in (2, 3))
+            sizes = np.asarray(batch.column(4))
+            keep = pa.array((100 + PERCENT) * np.abs(x - y).sum(axis=1) <= (100 - PERCENT) * sizes)
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
 
-    first = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("bins").alias("of_a")), "a")
-    second = first.join(sets.select(F.col("set_id").alias("b"), F.col("bins").alias("of_b")), "b")
-    return second.select("a", "b", "of_a", "of_b").mapInArrow(near, "a long, b long")
+    first = pairs.join(sketches.select(F.col("set_id").alias("a"), F.col("bins").alias("of_a"), F.col("size").alias("size_a")), "a")
+    second = first.join(sketches.select(F.col("set_id").alias("b"), F.col("bins").alias("of_b"), F.col("size").alias("size_b")), "b")
+    return second.select("a", "b", "of_a", "of_b", F.col("size_a") + F.col("size_b")).mapInArrow(near, "a long, b long")
+
+
+def shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_id, shingles`` of the documents whose ids are in ``wanted``.
+
+    A Bloom filter of the ids picks the texts, so they are not shuffled.  It
+    may let a few more through.
+    """
+
+    def id_keys(ids: pa.Array) -> np.ndarray:
+        return mix(np.asarray(ids.cast(pa.int64()).fill_null(-1)).astype(np.int64).view(np.uint64))
+
+    def all_ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield id_keys(batch.column(0))
+
+    picked = docs.sparkSession.sparkContext.broadcast(seen(wanted, all_ids, 8, times=1))
+
+    def keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hit = contains(picked.value, probes(id_keys(batch.column(0)), len(picked.value)))
+            for _, values, edges in _sets(batch.filter(pa.array(hit))):
+                own = [values[a:b] for a, b in zip(edges, edges[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(set_ids(own)), pa.array([pack_set(x) for x in own], pa.binary())], ["set_id", "shingles"])
+
+    # Equal sets have equal rows, so any of them will do.
+    return docs.mapInArrow(keep_sets, "set_id long, shingles binary").dropDuplicates(["set_id"])
 
 
 def join_similar(docs: DataFrame, filter_mb: int = 32) -> DataFrame:
@@ -147,41 +204,39 @@ def join_similar(docs: DataFrame, filter_mb: int = 32) -> DataFrame:
         for _, values, edges in _sets(batch):
             yield cells_of(values, edges, frequent.value)[0]
 
-    shared = spark.sparkContext.broadcast(twice_seen(docs, cells, filter_mb))
+    shared = spark.sparkContext.broadcast(seen(docs, cells, filter_mb))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, values, edges in _sets(batch):
-                cell, owner = cells_of(values, edges, frequent.value)
+                cell, owner, rank = cells_of(values, edges, frequent.value)
                 hit = contains(shared.value, probes(cell, filter_mb << 20))
-                cell, owner = cell[hit].view(np.int64), owner[hit]
+                cell, owner, rank = cell[hit].view(np.int64), owner[hit], rank[hit]
                 n = len(edges) - 1
-                ids = [xxhash.xxh3_64_intdigest(values[a:b].tobytes()) for a, b in zip(edges, edges[1:])]
+                own = [values[a:b] for a, b in zip(edges, edges[1:])]
                 offsets = np.searchsorted(owner, np.arange(n + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, n), pa.array(np.diff(edges).astype(np.int64)), pa.array(np.array(ids, np.uint64).view(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(cell))],
-                    ["doc_id", "n_shingles", "set_id", "cells"],
+                    [batch.column(0).slice(first, n), pa.array(np.diff(edges).astype(np.int64)), pa.array(set_ids(own)), pa.array([count_bins(x) for x in own], pa.binary()), *[pa.ListArray.from_arrays(pa.array(offsets), pa.array(x)) for x in (cell, rank)]],
+                    ["doc_id", "n_shingles", "set_id", "bins", "cells", "ranks"],
                 )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = checkpoint_state(spark, docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, set_id long, cells array<long>"))
+    rows = checkpoint_state(spark, docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, set_id long, bins binary, cells array<long>, ranks array<long>"))
     # Equal sets are one node from here on.
-    nodes = rows.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("cells").alias("cells"))
-    held = nodes.select("set_id", "size", F.explode("cells").alias("cell"))
-    real = held.groupBy("cell").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low < high").select("cell")
-    held = checkpoint_state(spark, held.join(real, "cell"))
+    nodes = rows.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first(F.arrays_zip("cells", "ranks")).alias("cells"))
+    held = nodes.select("set_id", "size", F.explode("cells").alias("c")).select("set_id", "size", F.col("c.cells").alias("cell"), F.col("c.ranks").alias("rank"))
+    # Copies share many cells; of those with the same members the first stays, with their number.
+    members = held.groupBy("cell").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.bit_xor(F.xxhash64("set_id")).alias("members"), F.count(F.lit(1)).alias("n"))
+    real = members.filter("low < high").groupBy("members", "n", "low").agg(F.min("cell").alias("cell"), F.count(F.lit(1)).alias("weight"))
+    held = checkpoint_state(spark, held.join(real.select("cell", "weight"), "cell"))
 
-    def keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, values, edges in _sets(batch, 0):
-                own = [values[a:b] for a, b in zip(edges, edges[1:])]
-                bins = [np.bincount((x >> np.uint64(58)).astype(np.int64), minlength=BINS).astype(np.int32).tobytes() for x in own]
-                ids = np.array([xxhash.xxh3_64_intdigest(x.tobytes()) for x in own], np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(bins, pa.binary()), pa.array([x.tobytes() for x in own], pa.binary())], ["set_id", "bins", "shingles"])
+    sketches = checkpoint_state(spark, rows.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bins").alias("bins")))
 
-    wanted = nodes.join(held.select("set_id").distinct(), "set_id", "left_semi").select(F.col("doc_id").alias("of")).distinct()
-    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("of")), "left_semi").select("text")
-    sets = checkpoint_state(spark, texts.mapInArrow(keep_sets, "set_id long, bins binary, shingles binary").dropDuplicates(["set_id"]))
+    def measure(pairs: DataFrame) -> DataFrame:
+        """Compare the pairs whose sketches are near, with shingles from the texts of just those."""
+        near = checkpoint_state(spark, _near(pairs, sketches))
+        ids = near.select(F.col("a").alias("set_id")).union(near.select("b"))
+        return checkpoint_state(spark, _compare(near, shingles_of(docs, sketches.join(ids, "set_id", "left_semi").select("doc_id"))))
 
     compared = links = None
     open_cells = held.withColumn("component", F.col("set_id"))
@@ -189,9 +244,9 @@ def join_similar(docs: DataFrame, filter_mb: int = 32) -> DataFrame:
         # The pivot of a cell is its first document in an order that changes each round.
         draw = F.struct(F.xxhash64(F.lit(turn), "set_id").alias("draw"), F.col("set_id").alias("pivot"), F.col("component").alias("of"))
         pivots = open_cells.groupBy("cell").agg(F.min(draw).alias("p")).select("cell", "p.pivot", "p.of")
-        met = open_cells.join(pivots, "cell").filter("component <> of").groupBy("set_id", "pivot").count()
+        met = open_cells.join(pivots, "cell").filter("component <> of").groupBy("set_id", "pivot").agg(F.sum("weight").alias("count"))
         nearest = met.groupBy("set_id").agg(F.max(F.struct("count", "pivot")).alias("m")).select(F.col("set_id").alias("a"), F.col("m.pivot").alias("b"))
-        found = checkpoint_state(spark, _compare(nearest, sets))
+        found = measure(nearest)
         compared = found if compared is None else compared.union(found)
         links = compared.filter(F.col("same") * 100 >= F.col("union") * PERCENT).select("a", "b")
         components = connect(links)
@@ -202,18 +257,20 @@ def join_similar(docs: DataFrame, filter_mb: int = 32) -> DataFrame:
     # Distances to the pivot that each document was compared with first.
     distance = found_distance(compared)
     edge = open_cells.join(distance.withColumnRenamed("a", "set_id"), "set_id", "left")
-    left, right = (edge.select("cell", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "size", "component", "pivot", "distance")]) for side in "ab")
+    left, right = (edge.select("cell", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "size", "rank", "component", "pivot", "distance")]) for side in "ab")
     across = left.join(right, "cell").filter(
         (F.col("component_a") < F.col("component_b"))
         & (F.col("size_a") * 100 >= F.col("size_b") * PERCENT)
         & (F.col("size_b") * 100 >= F.col("size_a") * PERCENT)
+        # In the first cell that two linked sets share, all they have in common is still to come.
+        & (F.least(F.col("size_a") - F.col("rank_a"), F.col("size_b") - F.col("rank_b")) * (100 + PERCENT) >= (F.col("size_a") + F.col("size_b")) * PERCENT)
         & ~F.coalesce((F.col("pivot_a") == F.col("pivot_b")) & (F.abs(F.col("distance_a") - F.col("distance_b")) > 1 - PERCENT / 100 + 1e-9), F.lit(False))
     )
-    rest = _compare(_near(across.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct(), sets), sets)
+    rest = measure(across.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())
     links = links.union(rest.filter(F.col("same") * 100 >= F.col("union") * PERCENT).select("a", "b"))
 
     of_set = connect(links).withColumnRenamed("node", "set_id")
-    placed = rows.drop("cells").join(of_set, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    placed = rows.drop("bins", "cells", "ranks").join(of_set, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = placed.filter("n_shingles > 0").groupBy(F.col("component").alias("of")).agg(F.min("doc_id").alias("least"))
     joined = placed.join(least, (F.col("component") == F.col("of")) & (F.col("n_shingles") > 0), "left")
     return joined.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))

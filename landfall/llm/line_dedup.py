@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.llm.bloom import contains, probes, twice_seen
+from landfall.llm.bloom import contains, probes, seen
 from landfall.llm.words import SPACES
 from landfall.streaming.state import checkpoint_state
 
@@ -73,7 +73,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, filter_
     def line_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield _keys([d for text in _texts(batch.column(0)) for d in set(_digests(text, min_chars)) if d])
 
-    suspected = spark.sparkContext.broadcast(twice_seen(docs.select("text"), line_keys, filter_mb))
+    suspected = spark.sparkContext.broadcast(seen(docs.select("text"), line_keys, filter_mb))
     id_type = docs.schema["doc_id"].dataType
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

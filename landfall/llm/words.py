@@ -16,6 +16,9 @@ import numpy as np
 SPACES = b" \t\n\x0b\x0c\r"
 SHINGLE = 5
 CHUNK_BYTES = 2 << 20
+CHUNK_TEXTS = 1 << 12
+#: Bits of a shingle's hash. With the number of its text in a chunk it fills 64, so that one sort orders all sets of a chunk.
+SHINGLE_BITS = 52
 
 _IS_SPACE = np.isin(np.arange(256), list(SPACES))
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -42,10 +45,10 @@ def places(n: int) -> np.ndarray:
 
 
 def chunks(texts: Sequence[bytes], size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Index ranges of consecutive texts holding about ``size`` bytes; a longer text stands alone."""
+    """Index ranges of at most 4096 consecutive texts of about ``size`` bytes together; a longer text stands alone."""
     start, held = 0, 0
     for i, text in enumerate(texts):
-        if held and held + len(text) > size:
+        if i - start == CHUNK_TEXTS or (held and held + len(text) > size):
             yield start, i
             start, held = i, 0
         held += len(text)
@@ -107,7 +110,7 @@ def shingle_sets(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     Returns the hashes of all texts, sorted within each text, and the
     position where each text's begin (one more entry than texts).  A text of
     one to four words has its whole word sequence as its only shingle; a text
-    without words has none.
+    without words has none.  ``texts`` are at most 4096, as :func:`chunks` gives.
     """
     words = Words(texts, lower=True)
     value, whole = words.windows()
@@ -122,9 +125,9 @@ def shingle_sets(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
             extra[has] += h[words.first[few[has]] + k] * _STEP[k]
         value = np.concatenate([value, mix(extra + words.count[few].astype(np.uint64))])
         owner = np.concatenate([owner, few])
-    order = np.lexsort((value, owner))
-    value, owner = value[order], owner[order]
-    keep = np.ones(len(value), bool)
-    keep[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
-    value, owner = value[keep], owner[keep]
-    return value, np.searchsorted(owner, np.arange(len(texts) + 1))
+    keyed = np.sort((owner.astype(np.uint64) << np.uint64(SHINGLE_BITS)) | (value >> np.uint64(64 - SHINGLE_BITS)))
+    keep = np.ones(len(keyed), bool)
+    keep[1:] = keyed[1:] != keyed[:-1]
+    keyed = keyed[keep]
+    edges = np.searchsorted(keyed, np.arange(len(texts), dtype=np.uint64) << np.uint64(SHINGLE_BITS))
+    return keyed & np.uint64((1 << SHINGLE_BITS) - 1), np.append(edges, len(keyed))
