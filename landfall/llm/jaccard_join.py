@@ -4,8 +4,8 @@ The Jaccard distance is a metric, but unrelated texts all lie at distance 1
 from each other and from any pivot, so pivots alone can't tell them apart.
 The join therefore begins with cells: two linked sets must share one of the
 first few shingles of each, in any common order.  Each cell names a pivot,
-and a document joins the region of the pivot with which it shares most cells.
-Documents within the radius of their pivot are connected through it, however
+and a document joins the regions of the pivots with which it shares most cells.
+Documents within the radius of a pivot are connected through it, however
 many there are, without pairing them.  This repeats with new pivots for
 cells that still hold more than one component.  What can then still link
 are documents on the boundary between components of a cell; the triangle
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.bloom import contains, probes, seen
@@ -33,6 +33,8 @@ from landfall.streaming.state import checkpoint_state
 
 PERCENT = 80
 ROUNDS = 2
+#: Pivots that a document is compared with in each round.
+PIVOTS = 8
 BINS = 64
 #: Shingles known to be frequent, at most. They come last in the common order; any list gives the same links.
 FREQUENT = 200_000
@@ -245,7 +247,8 @@ def join_similar(docs: DataFrame, filter_mb: int = 32) -> DataFrame:
         draw = F.struct(F.xxhash64(F.lit(turn), "set_id").alias("draw"), F.col("set_id").alias("pivot"), F.col("component").alias("of"))
         pivots = open_cells.groupBy("cell").agg(F.min(draw).alias("p")).select("cell", "p.pivot", "p.of")
         met = open_cells.join(pivots, "cell").filter("component <> of").groupBy("set_id", "pivot").agg(F.sum("weight").alias("count"))
-        nearest = met.groupBy("set_id").agg(F.max(F.struct("count", "pivot")).alias("m")).select(F.col("set_id").alias("a"), F.col("m.pivot").alias("b"))
+        closest = Window.partitionBy("set_id").orderBy(F.col("count").desc(), "pivot")
+        nearest = met.withColumn("turn", F.row_number().over(closest)).filter(F.col("turn") <= PIVOTS).select(F.col("set_id").alias("a"), F.col("pivot").alias("b"))
         found = measure(nearest)
         compared = found if compared is None else compared.union(found)
         links = compared.filter(F.col("same") * 100 >= F.col("union") * PERCENT).select("a", "b")
