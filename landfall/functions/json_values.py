@@ -46,14 +46,16 @@ def is_single_json_value(text: Column) -> Column:
     ``try_parse_json`` validates the first value strictly (duplicate object
     keys, single quotes or ``NaN`` make it NULL) but ignores what follows it.
     Wrapping the text as ``[text,0]`` and asking for exactly two array
-    elements rejects anything after the first value: a stray ``}``, a second
-    document or a trailing bracket.
+    elements rejects a stray ``}`` or a second document.  Text that closes
+    the array itself, such as ``1,2]``, needs a comma after its first value,
+    which ``{"v":text}`` allows before a field name only.
     """
     wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
     return (
         (text != F.lit(""))
         & F.try_parse_json(text).isNotNull()
         & F.coalesce(F.json_array_length(wrapped) == F.lit(2), F.lit(False))
+        & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import json_values as jv
+from landfall.functions.times import trunc_ntz
 from landfall.operators import scd2
 from landfall.plans.orders import STAGE_ROOT, stage_tables
 from landfall.sources import stage
@@ -34,7 +35,7 @@ def typed_accounts(landed: DataFrame, strict: bool = True) -> DataFrame:
         "source_file",
         "line_no",
         "arrived_at",
-        F.date_trunc("minute", "arrived_at").alias("batch_minute"),
+        trunc_ntz("minute", "arrived_at").alias("batch_minute"),
         *jv.values(doc, jv.ACCOUNT_FIELDS, strict),
     )
 

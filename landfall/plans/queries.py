@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import json_values as jv
 from landfall.functions import rules
+from landfall.functions.times import trunc_ntz
 from landfall.operators import cdc_merge, ordering, scd2
 from landfall.plans import accounts as acc
 from landfall.plans import orders as od
@@ -374,7 +375,7 @@ def dead_letter_reasons_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def reject_rate_monitor(spark: SparkSession, folder: str, limit: float = 2.0) -> DataFrame:
     """Hourly rejects per reason against the previous hour, flagged above ``limit`` times it."""
     dl = od.dead_letters(_changes(spark, folder))
-    hourly = dl.groupBy(F.date_trunc("hour", "rejected_at").alias("hour"), "error_message").agg(F.count(F.lit(1)).alias("n"))
+    hourly = dl.groupBy(trunc_ntz("hour", "rejected_at").alias("hour"), "error_message").agg(F.count(F.lit(1)).alias("n"))
     everywhere = Window.partitionBy()
     spans = hourly.select(
         "error_message", F.min("hour").over(everywhere).alias("lo"), F.max("hour").over(everywhere).alias("hi")
@@ -426,30 +427,15 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def approx_distinct_customers_per_day(spark: SparkSession, folder: str, exact_below: int = 1000) -> DataFrame:
-    """Distinct customers per order day: a HyperLogLog estimate, exact for small days.
+def approx_distinct_customers_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers per order day, counted in two stages: day and customer, then day.
 
-    Days whose estimate is under ``exact_below`` are recounted exactly with a
-    two-stage distinct (group by day and customer, then count), which keeps
-    small counts exact while large days cost one sketch each.
+    The first stage shrinks to one row per customer and day before the second
+    shuffle, so a day with many orders costs no more than its customers.
     """
     orders = od.clean_orders(_changes(spark, folder)).filter(F.col("order_date").isNotNull()).withColumn("day", F.to_date("order_date"))
-    orders = checkpoint_state(spark, orders.select("day", "customer_id"))
-    est = orders.groupBy("day").agg(
-        F.approx_count_distinct("customer_id", 0.01).alias("est"), F.count(F.lit(1)).alias("orders")
-    )
-    small = est.filter(F.col("est") < exact_below).select("day")
-    exact = (
-        orders.filter(F.col("customer_id").isNotNull())
-        .join(small, "day", "left_semi")
-        .select("day", "customer_id")
-        .distinct()
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, "day", "left").select(
-        "day", F.coalesce("exact", F.when(F.col("est") < exact_below, F.lit(0)).otherwise(F.col("est"))).cast("bigint").alias("customers"), "orders"
-    )
+    by_customer = orders.groupBy("day", "customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    return by_customer.groupBy("day").agg(F.count("customer_id").alias("customers"), F.sum("orders").alias("orders"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
@@ -570,7 +556,7 @@ def landed_orders_per_hour(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_landing_report(docs: DataFrame) -> DataFrame:
     """Per arrival hour of typed landed documents: docs, item elements, customers and hot share."""
     n_items = F.coalesce(F.size(jv.array_elements(F.col("doc"), "$.items")), F.lit(0))
-    return docs.groupBy(F.date_trunc("hour", "arrived_at").alias("hour")).agg(
+    return docs.groupBy(trunc_ntz("hour", "arrived_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("docs"),
         F.sum(n_items).cast("bigint").alias("item_elements"),
         F.count_distinct("customer_id").alias("customers"),
@@ -688,9 +674,9 @@ def account_daily_snapshot(spark: SparkSession, folder: str, first: str = "2026-
     """
     dim = _dimension(spark, folder).filter(F.col("valid_from").isNotNull())
     lo, hi = _ts(first), _ts(last)
-    start = F.greatest(F.date_trunc("day", F.col("valid_from") + F.expr("INTERVAL 1 DAY") - F.expr("INTERVAL 1 MICROSECOND")), lo)
+    start = F.greatest(trunc_ntz("day", F.col("valid_from") + F.expr("INTERVAL 1 DAY") - F.expr("INTERVAL 1 MICROSECOND")), lo)
     end_excl = F.coalesce(F.col("valid_to"), hi + F.expr("INTERVAL 1 DAY"))
-    stop = F.least(F.date_trunc("day", end_excl - F.expr("INTERVAL 1 MICROSECOND")), hi)
+    stop = F.least(trunc_ntz("day", end_excl - F.expr("INTERVAL 1 MICROSECOND")), hi)
     expanded = dim.withColumn("_a", start).withColumn("_b", stop).filter(F.col("_a") <= F.col("_b"))
     snaps = expanded.select(
         F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 DAY"))).alias("as_of"), "status", "account_id", "balance", "valid_to"

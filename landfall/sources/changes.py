@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.times import trunc_ntz
+
 ROW_KEY = ["source_file", "line_no"]
 CHANGE_COLUMNS = ["batch_minute", "source_file", "line_no", "action", "is_update", "raw_json"]
 
@@ -49,7 +51,7 @@ def applied_edits(landed: DataFrame, edits: DataFrame) -> DataFrame:
             "new_line",
         )
         .join(rows, ROW_KEY)
-        .filter(F.date_trunc("minute", "edited_at") >= F.date_trunc("minute", "arrived_at"))
+        .filter(trunc_ntz("minute", "edited_at") >= trunc_ntz("minute", "arrived_at"))
     )
     order = Window.partitionBy(*ROW_KEY).orderBy("edited_at", "edit_id")
     deletes_before = F.sum(F.col("is_delete").cast("int")).over(
@@ -81,13 +83,13 @@ def change_stream(landed: DataFrame, edits: DataFrame, unit: str = "minute") ->
     """
     applied = applied_edits(landed, edits)
     by = F.struct("edited_at", "edit_id")
-    per_batch = applied.groupBy(*ROW_KEY, F.date_trunc(unit, "edited_at").alias("batch_minute")).agg(
+    per_batch = applied.groupBy(*ROW_KEY, trunc_ntz(unit, "edited_at").alias("batch_minute")).agg(
         F.first("arrived_at").alias("arrived_at"),
         F.min_by("text_before", by).alias("start_text"),
         F.max_by("text_after", by).alias("end_text"),
         F.max(F.col("is_delete").cast("int")).alias("deleted"),
     )
-    row_batch = F.date_trunc(unit, "arrived_at")
+    row_batch = trunc_ntz(unit, "arrived_at")
     first = per_batch.filter(F.col("batch_minute") == row_batch).select(
         *ROW_KEY, "end_text", "deleted"
     )

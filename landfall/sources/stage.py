@@ -36,7 +36,7 @@ def full_match(text, pattern: str):
 
 def relative_path(path, root: str):
     """``path`` with ``root`` removed from its start; unchanged when it does not start with it."""
-    return F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)
+    return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
 
 
 def route_files(files: DataFrame, root: str) -> DataFrame:
@@ -61,20 +61,6 @@ def feed_files(files: DataFrame, root: str, feed: str) -> DataFrame:
     return files.filter(full_match(rel, FEED_PATTERNS[feed])).select("path", "last_modified")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's cores when its scan yields fewer splits.
-
-    A stage table written as one large row group is read by one task, which
-    would then parse every line alone.  Inputs of many files already split
-    into enough tasks and are left as they are, so no shuffle is added at
-    scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def land_lines(lines: DataFrame, objects: DataFrame) -> DataFrame:
     """Landed rows of ``objects`` (``path, last_modified``): one per line holding one JSON value.
 
@@ -82,7 +68,7 @@ def land_lines(lines: DataFrame, objects: DataFrame) -> DataFrame:
     trimmed from both ends; equal texts on different lines all land.
     """
     text = trim_line(F.col("line"))
-    rows = spread(lines).join(objects, "path").select(
+    rows = lines.join(objects, "path").select(
         F.col("path").alias("source_file"),
         "line_no",
         text.alias("raw_json"),
@@ -95,7 +81,7 @@ def _after_routing(routed_column, check):
     """``check`` tied to a column of the routed objects.
 
     Naming a column of the object side keeps the optimizer from pushing the
-    JSON test below the join and the spread into the scan: it then parses
+    JSON test below the join into the scan: it then parses
     only lines of routed objects, in parallel tasks.
     """
     return F.when(routed_column.isNotNull(), check).otherwise(F.lit(False))
@@ -126,7 +112,7 @@ def ingest_status(files: DataFrame, lines: DataFrame, root: str) -> DataFrame:
         ).alias("feed"),
     )
     text = trim_line(F.col("line"))
-    per_object = spread(lines).groupBy("path").agg(
+    per_object = lines.groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(is_single_json_value(text)).alias("landed"),
         F.count_if(is_blank(F.col("line"))).alias("blank"),
@@ -155,7 +141,7 @@ def backfill_rows(files: DataFrame, lines: DataFrame, root: str, feed: str, befo
     produced, so the result is all rows or an error.
     """
     objects = feed_files(files, root, feed).filter(F.col("last_modified") < F.lit(before).cast("timestamp_ntz"))
-    candidate = spread(lines).join(objects, "path").select(
+    candidate = lines.join(objects, "path").select(
         F.col("path").alias("source_file"),
         "line_no",
         trim_line(F.col("line")).alias("raw_json"),

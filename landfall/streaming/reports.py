@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions import json_values as jv
+from landfall.functions.times import trunc_ntz
 from landfall.plans import orders as od
 
 _RAW_SCHEMA = "source_file string, line_no int, raw_json string, arrived_at timestamp_ntz"
@@ -23,7 +24,7 @@ _RAW_SCHEMA = "source_file string, line_no int, raw_json string, arrived_at time
 
 def _partials(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     docs = od.typed_documents(rows)
-    hour = F.date_trunc("hour", "arrived_at").alias("hour")
+    hour = trunc_ntz("hour", "arrived_at").alias("hour")
     n_items = F.coalesce(F.size(jv.array_elements(F.col("doc"), "$.items")), F.lit(0))
     per_hour = docs.groupBy(hour).agg(
         F.count(F.lit(1)).alias("docs"),

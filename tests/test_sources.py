@@ -30,3 +30,30 @@ def test_ingest_status_accounts_for_every_line(spark, small):
     routed = q.stage_file_routing(spark, small)
     expected = routed.filter("to_orders").count() + routed.filter("to_accounts").count()
     assert status.count() == expected
+
+
+def test_text_after_a_json_value_is_refused(spark):
+    from pyspark.sql import functions as F
+
+    from landfall.functions import json_values
+
+    good = ['{"a":1}', ' [1, {"b":2}] ', "5", '"x,y]"']
+    bad = ['{"a":1},{"b":2}]', '{"a":1},0]', '{"a":1},5] junk', '{"a":1}}', '{"a":1}]', '{"a":1},"b":2', '{"a":1} {"b":2}', "", "{"]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", json_values.is_single_json_value(F.col("t")).alias("one"))
+    assert [r["t"] for r in rows.collect() if r["one"]] == good
+
+
+def test_times_stay_without_a_zone(spark):
+    from pyspark.sql import functions as F
+
+    from landfall.functions.times import trunc_ntz
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # The clock skips this hour in New York.
+        row = spark.sql("select timestamp_ntz'2026-03-08 02:31:45.5' t").select(*[trunc_ntz(u, F.col("t")).alias(u) for u in ("day", "hour", "minute")])
+        assert {kind for _, kind in row.dtypes} == {"timestamp_ntz"}
+        assert [str(x) for x in row.first()] == ["2026-03-08 00:00:00", "2026-03-08 02:00:00", "2026-03-08 02:31:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -98,3 +98,30 @@ def test_hourly_report_stream_equals_batch_and_survives_restart(spark, small):
     got = sorted(map(tuple, reports.hourly_landing_report(spark, state).collect()))
     want = sorted(map(tuple, q.landed_orders_per_hour(spark, small).collect()))
     assert got == want
+
+
+def test_a_damaged_run_log_is_an_error(spark, tmp_path):
+    import pytest
+
+    from landfall.streaming import jobs
+
+    assert jobs.run_log(spark, str(tmp_path)).count() == 0
+    (tmp_path / "run_log").mkdir()
+    (tmp_path / "run_log" / "part-0.parquet").write_bytes(b"damaged for this test")
+    with pytest.raises(Exception):
+        jobs.run_log(spark, str(tmp_path)).count()
+
+
+def test_long_errors_are_logged_whole(spark, tmp_path):
+    import datetime as dt
+
+    import pytest
+
+    from landfall.streaming import jobs
+
+    # A column name that the job lacks makes Spark's message as long as the name.
+    changes = spark.createDataFrame([("f", 1)], f"source_file string, {'x' * 3000} int")
+    with pytest.raises(Exception):
+        jobs.apply_orders_batch(spark, str(tmp_path), changes, 1, dt.datetime(2026, 6, 1))
+    logged = jobs.run_log(spark, str(tmp_path)).first()
+    assert logged["state"] == "FAILED" and len(logged["error_message"]) > 3000
