@@ -243,8 +243,9 @@ def join_similar(docs: DataFrame, filter_mb: int = 32) -> DataFrame:
     compared = links = None
     open_cells = held.withColumn("component", F.col("set_id"))
     for turn in range(ROUNDS):
-        # The pivot of a cell is its first document in an order that changes each round.
-        draw = F.struct(F.xxhash64(F.lit(turn), "set_id").alias("draw"), F.col("set_id").alias("pivot"), F.col("component").alias("of"))
+        # The pivot of a cell is the document with the fewest shingles before it. Those are rare ones, which in a
+        # copy come from its own edits, so the pivot is the least edited copy and lies nearest to the others.
+        draw = F.struct("rank", F.xxhash64(F.lit(turn), "set_id").alias("draw"), F.col("set_id").alias("pivot"), F.col("component").alias("of"))
         pivots = open_cells.groupBy("cell").agg(F.min(draw).alias("p")).select("cell", "p.pivot", "p.of")
         met = open_cells.join(pivots, "cell").filter("component <> of").groupBy("set_id", "pivot").agg(F.sum("weight").alias("count"))
         closest = Window.partitionBy("set_id").orderBy(F.col("count").desc(), "pivot")
