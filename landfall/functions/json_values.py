@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 # Integer columns are read as decimal(38,0) first: that cast rounds half up,
 # where a direct cast to bigint would truncate.
 _INTEGER_READ_TYPE = "decimal(38,0)"
+_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
 
 
 def trim_line(line: Column) -> Column:
@@ -65,11 +66,16 @@ def parse(text: Column) -> Column:
 
 
 def _read(v: Column, path: str, type_name: str, strict: bool) -> Column:
-    getter = F.variant_get if strict else F.try_variant_get
-    if type_name in ("bigint", "long"):
-        wide = getter(v, path, _INTEGER_READ_TYPE)
-        return wide.cast("bigint") if strict else wide.try_cast("bigint")
-    return getter(v, path, type_name)
+    # Through text, as a VARIANT would turn ``true`` into 1 and take times that are cut short.
+    text = (F.variant_get if strict else F.try_variant_get)(v, path, "string")
+    if type_name == "string":
+        return text
+    if type_name == "timestamp_ntz":
+        text = F.when(text.rlike(_TIME), text).when(text.isNotNull(), F.concat(F.lit("not a time: "), text))
+    steps = [_INTEGER_READ_TYPE, "bigint"] if type_name == "bigint" else [type_name]
+    for step in steps:
+        text = text.cast(step) if strict else text.try_cast(step)
+    return text
 
 
 def value(v: Column, path: str, type_name: str, strict: bool = True) -> Column:

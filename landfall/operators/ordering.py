@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.streaming.state import checkpoint_state
+
 
 def positions(df: DataFrame, keys: Sequence[str], orders: Sequence[Column], name: str = "pos", partitions: int | None = None) -> DataFrame:
     """``df`` plus ``name`` = 1 + rows strictly before in the order ``orders`` over ``keys``.
@@ -27,7 +29,8 @@ def positions(df: DataFrame, keys: Sequence[str], orders: Sequence[Column], name
     groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     ranged = groups.repartitionByRange(n, *orders).withColumn("_part", F.spark_partition_id())
     inside = Window.partitionBy("_part").orderBy(*orders).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    # Saved, as range borders come from a sample: the totals must be of the same partitions.
+    ranged = checkpoint_state(spark, ranged.withColumn("_before", F.coalesce(F.sum("_n").over(inside), F.lit(0))))
     totals = ranged.groupBy("_part").agg(F.sum("_n").alias("_total"))
     offset = totals.select(
         "_part",

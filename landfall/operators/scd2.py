@@ -19,8 +19,8 @@ that differs from it, which window functions find per tracked column by
 labelling runs of equal values.  The versions of a key live in *epochs*: a
 batch opens its rows only when every earlier version has closed, so the
 next opening batch after batch ``b`` is the latest closing batch of ``b``'s
-rows.  Following those pointers is a walk over one key's batch list (never
-its rows) with the ``aggregate`` higher-order function.
+rows.  Following those pointers is one pass over each key's batches (never
+its rows) in order.
 
 :func:`apply_batch` applies one batch to a materialised dimension, for the
 scheduled job and for options whose outcome depends on the state at each
@@ -29,8 +29,9 @@ batch (``late='reject'``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,6 +90,28 @@ def _close_time_from(cands: list[Column], xs: list[Column]) -> Column:
     return _least(per_col)
 
 
+def _opening_batches(batches: DataFrame, key: str, batch: str) -> DataFrame:
+    """The batches of ``batches`` (``key, batch, n``) that open versions.
+
+    A key's first batch does, and after it the batch that ``n`` of the last
+    opening one names.  Each task streams through its keys in batch order and
+    remembers one pointer, so a long history takes no memory.
+    """
+
+    def walk(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = pending = None
+        for part in parts:
+            opens = []
+            for k, b, n in zip(*(column.to_pylist() for column in part.columns)):
+                opens.append(k != at or b == pending)
+                if opens[-1]:
+                    at, pending = k, n
+            yield part.select([0, 1]).filter(pa.array(opens, pa.bool_()))
+
+    ordered = batches.select(key, batch, "n").repartition(key).sortWithinPartitions(key, batch)
+    return ordered.mapInArrow(walk, batches.select(key, batch).schema)
+
+
 def replay(
     rows: DataFrame,
     key: str,
@@ -116,7 +139,8 @@ def replay(
     )
     order = Window.partitionBy(key).orderBy(batch)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    after = order.rowsBetween(1, Window.unboundedFollowing)
+    # Later batches are read newest first, so that the frame only grows: each row costs the same.
+    after = Window.partitionBy(key).orderBy(F.col(batch).desc()).rowsBetween(Window.unboundedPreceding, -1)
     for t in toks:
         lo, hi = F.col(f"{t}_lo"), F.col(f"{t}_hi")
         prev = F.last(F.when(lo.isNotNull(), F.struct(lo.alias("lo"), hi.alias("hi"))), ignorenulls=True).over(before)
@@ -126,7 +150,7 @@ def replay(
         )
         summary = summary.withColumn(f"{t}_change", F.min(F.when(F.col(f"{t}_start"), F.col(batch))).over(after))
     nxt = [
-        F.first(
+        F.last(
             F.when(
                 F.col(f"{t}_lo").isNotNull(),
                 F.struct(F.col(batch).alias("b"), F.col(f"{t}_lo").alias("lo"), F.col(f"{t}_hi").alias("hi"), F.col(f"{t}_change").alias("change")),
@@ -155,18 +179,7 @@ def replay(
     batches = v.groupBy(key, batch).agg(
         F.when(F.count_if(F.col("closed_in").isNull()) > 0, F.lit(None)).otherwise(F.max("closed_in")).alias("n")
     )
-    walk = batches.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(F.col(batch).alias("b"), "n"))).alias("evs"))
-    first = F.col("evs")[0]
-    start = F.struct(first["n"].alias("pending"), F.array(first["b"]).alias("starts"))
-    fold = F.aggregate(
-        F.slice("evs", 2, F.greatest(F.size("evs") - 1, F.lit(1))),
-        start,
-        lambda acc, x: F.when(
-            x["b"] == acc["pending"],
-            F.struct(x["n"].alias("pending"), F.array_append(acc["starts"], x["b"]).alias("starts")),
-        ).otherwise(acc),
-    )
-    opening = walk.select(key, F.explode(fold["starts"]).alias(batch))
+    opening = _opening_batches(batches, key, batch)
     versions = v.join(opening, [key, batch], "left_semi")
 
     if close_time is None:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from landfall.functions import json_values as jv
 from landfall.functions import rules
 from landfall.operators import cdc_merge
-from landfall.sources import changes as changes_src
 from landfall.sources import stage
 
 # Root URI of the landing stage; paths are routed relative to it.
@@ -47,13 +46,6 @@ def landed_orders(spark: SparkSession, folder: str, root: str = STAGE_ROOT) -> D
     return stage.landed_rows(files, lines, root, "orders")
 
 
-def order_changes(spark: SparkSession, folder: str, root: str = STAGE_ROOT, unit: str = "minute") -> DataFrame:
-    """Change rows of the raw orders table, one batch per ``unit``."""
-    files, lines, edits = stage_tables(spark, folder)
-    landed = stage.landed_rows(files, lines, root, "orders")
-    return changes_src.change_stream(landed, edits, unit)
-
-
 def typed_documents(rows: DataFrame, strict: bool = True) -> DataFrame:
     """Add the typed document fields and the parsed ``doc`` VARIANT to rows holding ``raw_json``."""
     doc = jv.parse(F.col("raw_json"))
