@@ -9,8 +9,6 @@ of the orders feed, the account dimension and the reports built on them.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -401,15 +399,15 @@ def top_customers_share(spark: SparkSession, folder: str, limit: int = 10) -> Da
     return top.select("rank", "customer_id", "orders", (F.col("orders") / F.lit(max(n, 1))).cast("double").alias("share"))
 
 
-def table_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Final row counts of the raw, pending and clean tables."""
-    files, lines, edits = od.stage_tables(spark, folder)
+def table_counts(spark: SparkSession, folder: str, last_run: str | None = None) -> DataFrame:
+    """Final row counts of the raw, pending and clean tables.
+
+    Change rows after ``last_run`` are pending; without it every batch has run.
+    """
+    files, lines, _ = od.stage_tables(spark, folder)
     landed = stage.landed_rows(files, lines, ROOT, "orders")
-    ch = chg.change_stream(landed, edits)
-    # Every minute with changes has run once all batches are applied, so the
-    # change rows of minutes without a run are what is still pending.
-    consumed = od.batch_runs(ch).select("batch_minute")
-    pending = ch.join(consumed, "batch_minute", "left_anti")
+    ch = _changes(spark, folder)
+    pending = ch.filter(F.col("batch_minute") > _ts(last_run)) if last_run else ch.limit(0)
     parts = [
         ("orders_raw", landed),
         ("accounts_raw", stage.landed_rows(files, lines, ROOT, "accounts")),
@@ -747,18 +745,17 @@ def orders_with_account_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
     A range condition on a hot customer would pair every order with every
     version of that customer.  Versions are expanded to the days they cover
-    and joined on ``(customer_id, day)``, so an order meets only versions
+    that have orders, so one order far in the future adds one day, and joined on ``(customer_id, day)``, so an order meets only versions
     alive on its day before the exact interval test.
     """
     orders = checkpoint_state(spark, od.clean_orders(_changes(spark, folder)))
-    last_day = _scalar(orders.agg(F.max(F.to_date("order_date"))))
+    # One short text per calendar day with orders, which the span of dates bounds, not the orders.
+    listed = _scalar(orders.agg(F.concat_ws(",", F.collect_set(F.to_date("order_date").cast("string")))))
+    order_days = F.split(F.lit(listed), ",").cast("array<date>") if listed else F.array().cast("array<date>")
     dim = _dimension(spark, folder).filter(
         F.col("customer_id").isNotNull() & F.col("valid_from").isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
     )
-    if last_day is None:
-        last_day = dt.date(1970, 1, 1)
-    end = F.coalesce(F.to_date(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND")), F.lit(last_day))
-    days = F.sequence(F.to_date("valid_from"), F.least(end, F.greatest(F.lit(last_day), F.to_date("valid_from"))))
+    days = F.filter(order_days, lambda d: (d >= F.to_date("valid_from")) & (F.col("valid_to").isNull() | (d <= F.to_date("valid_to"))))
     v = dim.select(
         F.col("customer_id").alias("v_customer_id"),
         "account_id",
@@ -790,9 +787,9 @@ def run_history(spark: SparkSession, folder: str, name: str = "orders", hours: i
     minute.
     """
     if name == "orders":
-        runs = od.batch_runs(_changes(spark, folder)).select("batch_minute", "status")
+        runs = _changes(spark, folder).select("batch_minute").distinct()
     else:
-        runs = acc.batch_runs(_account_rows(spark, folder)).select("batch_minute", "status")
+        runs = _account_rows(spark, folder).select("batch_minute").distinct()
     log = runs.select(
         F.lit(name).alias("name"),
         F.lit("SUCCEEDED").alias("state"),

@@ -125,3 +125,39 @@ def test_long_errors_are_logged_whole(spark, tmp_path):
         jobs.apply_orders_batch(spark, str(tmp_path), changes, 1, dt.datetime(2026, 6, 1))
     logged = jobs.run_log(spark, str(tmp_path)).first()
     assert logged["state"] == "FAILED" and len(logged["error_message"]) > 3000
+
+
+def test_a_new_checkpoint_loses_no_rows(spark, tmp_path):
+    raw, state = str(tmp_path / "raw"), str(tmp_path / "state")
+    for number, line in enumerate([FIRST[0], SECOND[0]]):
+        row = spark.createDataFrame([(f"f{number}", 1, line, None)], jobs.RAW_SCHEMA)
+        row.write.mode("append").parquet(raw)
+        jobs.start_orders_job(spark, raw, state, str(tmp_path / f"checkpoint-{number}"), available_now=True).awaitTermination()
+    assert sorted(r["order_id"] for r in jobs.read_table(spark, state, "orders").collect()) == [1, 9]
+
+
+def test_accounts_job_repeats_a_failed_batch(spark, tmp_path):
+    import datetime as dt
+
+    import pytest
+
+    state = str(tmp_path)
+    # Account records made up for the test; the second run first meets a balance that is no number.
+    record = '{"account_id": 1, "customer_id": 7, "account_type": "S", "status": "ACTIVE", "balance": %s, "branch": "B", "updated_at": "2026-06-0%dT09:00:00"}'
+
+    def apply(number, balance):
+        rows = spark.createDataFrame([("f", number, record % (balance, number), None)], jobs.RAW_SCHEMA)
+        return jobs.apply_accounts_batch(spark, state, rows, number, dt.datetime(2026, 6, number), "q")
+
+    assert apply(1, 10) == "Load complete"
+    with pytest.raises(Exception):
+        apply(2, "true")
+    assert jobs.read_table(spark, state, "accounts").count() == 1
+    assert apply(2, 20) == apply(2, 20) == "Load complete"
+    found = jobs.read_table(spark, state, "accounts").orderBy("valid_from").collect()
+    assert [(float(r["balance"]), r["is_current"], r["valid_to"]) for r in found] == [(10.0, False, dt.datetime(2026, 6, 2, 9)), (20.0, True, None)]
+    empty = spark.createDataFrame([], jobs.RAW_SCHEMA)
+    assert jobs.apply_accounts_batch(spark, state, empty, 3, dt.datetime(2026, 6, 3), "q") == "No changes"
+    runs = jobs.recent_runs(jobs.run_log(spark, state), "accounts", 48).collect()
+    assert [r["state"] for r in runs if r["batch_id"] == 1] == ["SUCCEEDED"]
+    assert sorted(r["state"] for r in runs if r["batch_id"] == 2) == ["FAILED", "SUCCEEDED"]
