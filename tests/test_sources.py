@@ -57,3 +57,34 @@ def test_times_stay_without_a_zone(spark):
         assert [str(x) for x in row.first()] == ["2026-03-08 00:00:00", "2026-03-08 02:00:00", "2026-03-08 02:31:00"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_values_of_another_kind_are_not_read(spark):
+    """``true`` is no number, and a time has a date, hours, minutes and seconds, and no zone."""
+    from pyspark.sql import functions as F
+
+    from landfall.functions import json_values as jv
+
+    cases = [("true", None), ('"2.5"', 3), ("3.0", 3), ("null", None), ('"abc"', None)]
+    rows = spark.createDataFrame([(f'{{"a": {text}}}', want) for text, want in cases], "j string, want bigint")
+    read = rows.select(jv.value(jv.parse(F.col("j")), "$.a", "bigint", strict=False).alias("got"), "want")
+    assert all(r["got"] == r["want"] for r in read.collect())
+    times = [("2026", False), ("2026-6-3", False), ("2026-06-03T09:15:00Z", False), ("2026-06-03T09:15:00", True), ("2026-06-03 09:15:00.250", True)]
+    rows = spark.createDataFrame([(f'{{"t": "{text}"}}', good) for text, good in times], "j string, good boolean")
+    read = rows.select(jv.value(jv.parse(F.col("j")), "$.t", "timestamp_ntz", strict=False).alias("got"), "good")
+    assert all((r["got"] is not None) == r["good"] for r in read.collect())
+
+
+def test_orders_meet_the_versions_of_their_time(spark, small):
+    """The join by day gives what a plain range join gives."""
+    from pyspark.sql import functions as F
+
+    from landfall.plans import queries as q
+
+    versions = q.accounts_scd2_dimension(spark, small).drop("is_current").withColumnRenamed("customer_id", "owner")
+    orders = q.orders_clean_orders(spark, small).withColumnRenamed("status", "order_status")
+    valid = (F.col("owner") == F.col("customer_id")) & (F.col("valid_from") <= F.col("order_date"))
+    valid = valid & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("order_date")))
+    got = q.orders_with_account_as_of(spark, small)
+    want = orders.join(versions, valid, "left").select(*got.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
