@@ -9,6 +9,7 @@ only words that this worker hasn't met before.
 from __future__ import annotations
 
 import json
+import re
 import sys
 import unicodedata
 from functools import cache
@@ -87,31 +88,38 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a tokenizer file, for single words.
+def load_encoding(path: str) -> tuple[tiktoken.Encoding, dict[str, int]]:
+    """The byte-level BPE of a tokenizer file, for single words, and its added tokens.
 
     Such vocabularies number their tokens in the order in which they were
     merged, so the ids serve as merge ranks; a file that doesn't is refused.
+    So is one whose added tokens take in white space or only match whole words.
     """
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        content = json.load(file)
+    model, added = content["model"], content.get("added_tokens") or []
+    for token in added:
+        if token.get("single_word") or token.get("lstrip") or token.get("rstrip"):
+            raise ValueError(f"the added token {token['content']} in {path} matches by its surroundings")
     letters, vocab = byte_letters(), model["vocab"]
     merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
     if merged != sorted(merged):
         raise ValueError(f"the ids in {path} don't follow its merges")
     ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items() if i < 256 or i <= merged[-1]}
-    return tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={}), {token["content"]: token["id"] for token in added}
 
 
 class WordTokenizer:
     """Ids of texts under one tokenizer file, remembering the ids of words.
 
-    Ids equal those of the ``tokenizers`` library for the same file, with
-    the strings of special tokens taken as ordinary text.
+    Ids equal those of the ``tokenizers`` library for the same file.  Where a
+    text holds the string of an added token, it gets that token's id.
     """
 
     def __init__(self, path: str):
-        self.encoding = load_encoding(path)
+        self.encoding, self.added = load_encoding(path)
+        # The longest of several that start at one place counts.
+        self.find_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.forget()
 
     def forget(self) -> None:
@@ -152,6 +160,20 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's begin (one more entry than texts)."""
+        if self.find_added is None or not any(map(self.find_added.search, texts)):
+            return self.encode_words(texts)
+        # Every second part of a text is an added token; the others are texts of their own.
+        parts = [self.find_added.split(text) for text in texts]
+        is_added = np.array([i % 2 == 1 for own in parts for i in range(len(own))])
+        flat = [part for own in parts for part in own]
+        ids, edges = self.encode_words(["" if added else part for part, added in zip(flat, is_added)])
+        own_ids = np.array([self.added[flat[i]] for i in np.flatnonzero(is_added)], np.uint32)
+        ids = np.insert(ids, edges[:-1][is_added], own_ids)
+        edges = edges + np.concatenate([[0], np.cumsum(is_added)])
+        return ids, edges[np.concatenate([[0], np.cumsum([len(own) for own in parts])])]
+
+    def encode_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`encode` for texts without added tokens."""
         joined = "".join(texts)
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         edges = np.concatenate([[0], np.cumsum(sizes)])

@@ -64,6 +64,21 @@ def test_ids_equal_the_tokenizer(texts):
     assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == [e.ids for e in TOKENIZER.encode_batch(texts, add_special_tokens=False)]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["<|endoftext|>", "<|endof", "text|>", " ", "\n", "'s", "a", "é1"]), max_size=8).map("".join), max_size=5))
+def test_added_tokens_have_their_own_ids(texts):
+    texts = [*texts, "one<|endoftext|> two"]
+    ids, edges = WORDS.encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == [e.ids for e in TOKENIZER.encode_batch(texts, add_special_tokens=False)]
+    assert 50256 in ids
+
+
+def test_pieces_of_texts_with_added_tokens(spark):
+    texts = ["<|endoftext|>", "one <|endoftext|><|endoftext|>\ntwo" * 700, "three"]
+    rows = [(i, text, None, None, 0, None, None) for i, text in enumerate(texts)]
+    check([r[:2] for r in rows], packing.pack_documents(frame(spark, rows), FILE).collect())
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 500), max_size=20))
 def test_histogram_packing_is_sound(histogram):
