@@ -1,9 +1,9 @@
 """Quality rules: word and line counts, and bands of compression ratios.
 
 Text that repeats itself compresses too well and noise hardly at all.  The
-ratio of plain prose rises with its length, so the bands that a whole
-document may lie in are given per length and interpolated between lengths.
-Chunks of a fixed size have one band; they catch a long document whose
+ratio of plain prose rises with its length, so the bands that a document or
+a chunk of it may lie in are given per length and interpolated between
+lengths.  Every chunk is judged by itself: chunks catch a long document whose
 faulty stretches a good whole would hide, and the other way round.
 """
 
@@ -37,8 +37,19 @@ DOCUMENT_BANDS = (
     (32768, 1.50, 2.57),
     (131072, 1.50, 2.75),
 )
-#: Least and greatest median ratio of a document's chunks.
-CHUNK_BAND = (1.25, 2.00)
+#: The same for a chunk. The least ratios lie just above those of base64, which short documents may come near.
+CHUNK_BANDS = (
+    (32, 0.60, 1.10),
+    (64, 0.80, 1.38),
+    (128, 0.97, 1.60),
+    (256, 1.10, 1.80),
+    (512, 1.22, 1.95),
+    (1024, 1.30, 2.06),
+)
+#: Least and greatest median ratio of a document's chunks, which varies less than single ones.
+MEDIAN_BAND = (1.25, 2.00)
+#: Greatest share of a document's chunks that may lie outside their bands.
+MAX_BAD_CHUNKS = 0.1
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
@@ -78,28 +89,45 @@ def text_counts(texts: list[bytes]) -> np.ndarray:
     )
 
 
-def compression(text: bytes, pack: zstandard.ZstdCompressor) -> tuple[float, float]:
-    """Ratio of the whole text and median ratio of its full chunks (of the whole, if it has none)."""
-    whole = len(text) / len(pack.compress(text))
-    parts = [CHUNK / len(pack.compress(text[i : i + CHUNK])) for i in range(0, len(text) - CHUNK + 1, CHUNK)]
-    return whole, float(np.median(parts)) if parts else whole
+def cut_chunks(text: bytes) -> list[bytes]:
+    """All of a text in chunks; a last one too short for any band stays with the chunk before it."""
+    edges = [*range(0, len(text), CHUNK), len(text)]
+    if len(edges) > 2 and edges[-1] - edges[-2] < CHUNK_BANDS[0][0]:
+        del edges[-2]
+    return [text[a:b] for a, b in zip(edges, edges[1:])]
 
 
-def in_bands(size: np.ndarray, whole: np.ndarray, part: np.ndarray) -> np.ndarray:
-    """Whether ratios of documents of ``size`` bytes look like plain prose."""
-    lengths, least, most = np.array(DOCUMENT_BANDS).T
+def in_bands(bands: tuple, size: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    """Whether ratios of texts of ``size`` bytes look like plain prose."""
+    lengths, least, most = np.array(bands).T
     at = np.log2(np.maximum(size, 1))
-    good = (whole >= np.interp(at, np.log2(lengths), least)) & (whole <= np.interp(at, np.log2(lengths), most))
-    return good & ((size < CHUNK) | ((part >= CHUNK_BAND[0]) & (part <= CHUNK_BAND[1])))
+    return (ratio >= np.interp(at, np.log2(lengths), least)) & (ratio <= np.interp(at, np.log2(lengths), most))
+
+
+def compression(texts: list[bytes], pack: zstandard.ZstdCompressor) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text the ratio of the whole, the median ratio of its full chunks, and whether all of it looks like plain prose."""
+
+    def ratios(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        size = np.fromiter(map(len, parts), np.int64, len(parts))
+        return size, size / np.fromiter((len(pack.compress(part)) for part in parts), np.int64, len(parts))
+
+    size, whole = ratios(texts)
+    middle, good = whole.copy(), in_bands(DOCUMENT_BANDS, size, whole)
+    for i in np.flatnonzero(size >= CHUNK):
+        sizes, own = ratios(cut_chunks(texts[i]))
+        middle[i] = np.median(own[sizes >= CHUNK])
+        good[i] &= MEDIAN_BAND[0] <= middle[i] <= MEDIAN_BAND[1] and np.mean(~in_bands(CHUNK_BANDS, sizes, own)) <= MAX_BAD_CHUNKS
+    return whole, middle, good
 
 
 def judge_quality(docs: DataFrame, min_words: int = 10, max_repeated: int = 20) -> DataFrame:
     """Counts, compression ratios and a verdict for every document.
 
     Returns ``doc_id``, the columns of :data:`COUNTS`, ``ratio`` and
-    ``chunk_ratio``, ``base_failed`` (fewer than ``min_words`` words, or over
+    ``chunk_ratio`` (the median), ``base_failed`` (fewer than ``min_words`` words, or over
     ``max_repeated`` percent of them repeated) and ``kept`` (not
-    ``base_failed``, and both ratios in their bands), one row per row of
+    ``base_failed``, the ratio and the median in their bands, and at most
+    :data:`MAX_BAD_CHUNKS` of the chunks outside theirs), one row per row of
     ``docs``.  Null and empty texts have no words and are not kept.  Other
     columns of ``docs`` are not read.
     """
@@ -112,11 +140,11 @@ def judge_quality(docs: DataFrame, min_words: int = 10, max_repeated: int = 20)
             for start, end in chunks(texts):
                 own = texts[start:end]
                 counts = text_counts(own)
-                ratios = np.array([compression(text, pack) for text in own])
+                whole, middle, good = compression(own, pack)
                 failed = (counts[:, 0] < min_words) | (100 * counts[:, 4] > max_repeated * counts[:, 0])
-                kept = ~failed & in_bands(np.array([len(t) for t in own]), ratios[:, 0], ratios[:, 1])
+                kept = ~failed & good
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, end - start), *[pa.array(c) for c in counts.T], pa.array(ratios[:, 0]), pa.array(ratios[:, 1]), pa.array(failed), pa.array(kept)],
+                    [batch.column(0).slice(start, end - start), *[pa.array(c) for c in counts.T], pa.array(whole), pa.array(middle), pa.array(failed), pa.array(kept)],
                     ["doc_id", *COUNTS, "ratio", "chunk_ratio", "base_failed", "kept"],
                 )
 

@@ -1,3 +1,5 @@
+import base64
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -45,6 +47,18 @@ def test_verdicts_follow_the_labels(spark, data_dir):
     assert kept[0] < 0.3
 
 
+def test_faulty_stretches_of_long_documents(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    good = quality.keep_good(docs).filter("lang = 'en'").orderBy("doc_id").select("text").collect()
+    prose = "\n".join(dict.fromkeys(line for r in good for line in r["text"].split("\n")))[:32768]
+    assert len(prose) == 32768
+    # Made-up noise, as of a file pasted into a text.
+    noise = base64.b64encode(random.Random(3).randbytes(32768)).decode()
+    texts = [prose, prose[:18432] + noise[:14336], prose[:27648] + noise[:5120], prose[:3072] + noise[:900], prose[:3072] + prose[3072:3972]]
+    judged = quality.judge_quality(frame(spark, [(i, text, None, None, 0, None, None) for i, text in enumerate(texts)])).collect()
+    assert {r["doc_id"]: r["kept"] for r in judged} == {0: True, 1: False, 2: False, 3: False, 4: True}
+
+
 def test_counts_of_the_documents_table(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     check([(r["doc_id"], r["text"]) for r in docs.collect()], quality.judge_quality(docs).collect())
