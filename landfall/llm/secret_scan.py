@@ -1,17 +1,21 @@
 """Finding credentials in texts, with column expressions only.
 
 Three patterns find named secrets, access key ids and long hexadecimal
-strings.  Other long tokens pass through a battery of randomness tests for
-the alphabet they appear to be encoded in: chi-squared uniformity of the
-characters, runs above and below the middle of the alphabet, and correlation
-of neighbours.  A token is reported when it is far more uniform than text of
-its length would be; Benjamini and Hochberg's procedure, applied over all
-tokens of a length band, keeps the expected share of ordinary text among the
-reported tokens under a limit.
+strings.  Other long tokens are compared with two sources: random characters
+of the alphabet they appear to be encoded in, and ordinary text, whose letters
+follow each other as in the whole corpus.  The ratio of the two likelihoods
+bounds the chance that ordinary text looks so random.  Benjamini and
+Hochberg's procedure, applied over all tokens of a length band, keeps the
+expected share of ordinary text among the reported tokens under a limit.
+Tokens that are neither, such as repeated patterns, fail a battery of
+randomness tests: chi-squared uniformity of the characters, runs above and
+below the middle of the alphabet, and correlation of neighbours.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,16 +30,23 @@ TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Encodings that hold letters and digits, narrowest first: pattern, alphabet,
-#: and the chance that two characters of ordinary text in them are equal.
+#: Encodings with letters, narrowest first: pattern and alphabet.
 ENCODINGS = (
-    (r"^[0-9a-f]+$", DIGITS + "abcdef", 0.12),
-    (r"^[0-9A-F]+$", DIGITS + "ABCDEF", 0.12),
-    (r"^[A-Z2-7]+$", UPPER + "234567", 0.07),
-    (r"^[a-z0-9]+$", DIGITS + LOWER, 0.07),
-    (r"^[A-Z0-9]+$", DIGITS + UPPER, 0.07),
-    (r"^[A-Za-z0-9+/_-]+$", DIGITS + UPPER + LOWER + "+/-_", 0.055),
+    (r"^[0-9a-f]+$", DIGITS + "abcdef"),
+    (r"^[0-9A-F]+$", DIGITS + "ABCDEF"),
+    (r"^[a-z]+$", LOWER),
+    (r"^[A-Z]+$", UPPER),
+    (r"^[A-Z2-7]+$", UPPER + "234567"),
+    (r"^[a-z0-9]+$", DIGITS + LOWER),
+    (r"^[A-Z0-9]+$", DIGITS + UPPER),
+    (r"^[A-Za-z]+$", UPPER + LOWER),
+    (r"^[A-Za-z0-9]+$", DIGITS + UPPER + LOWER),
+    (r"^[A-Za-z0-9+/_-]+$", DIGITS + UPPER + LOWER + "+/-_"),
 )
+#: Share of places in ordinary names where the next character is of the same kind: digit, capital, small letter or sign.
+STAY = 0.75
+#: Greatest sum of the squared scores of the three randomness tests; about one random token in a thousand has more.
+MAX_SCORE = 25
 #: Shortest tokens of the length bands.
 BANDS = (20, 32, 64)
 #: Steps per power of ten in which p-values are counted, and the last step.
@@ -63,24 +74,50 @@ def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(found, start, step, lambda done: done["spans"])).otherwise(F.array().cast(SPANS))
 
 
-def normal_cdf(z: Column) -> Column:
-    """Share of a standard normal distribution below ``z``, to about 0.0002."""
-    z = F.greatest(F.lit(-12.0), F.least(F.lit(12.0), z))
-    return 1 / (1 + F.exp(-(1.5976 * z + 0.07056 * z * z * z)))
-
+def letter_table(docs: DataFrame) -> Column:
+    """Logarithms of the chance of each letter after each other in all texts of ``docs``, case ignored.
 
-def text_chance(token: Column, alphabet: str, same: float) -> Column:
-    """Chance that ordinary text in ``alphabet`` has characters as evenly spread as ``token``; 1 if another test fails.
-
-    ``same`` is the chance that two characters of such text are equal.  The
-    statistic then follows a non-central chi-squared distribution, taken as
-    normal here.
+    The entry for letter ``b`` after letter ``a``, counted from 1, is at
+    ``27 * a + b``; 0 stands for anything else, which has no cost here.
     """
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{2,}"), F.lit(0))).alias("word"))
+    pairs = words.select(F.explode(F.regexp_extract_all("word", F.lit("(?=(..))"), F.lit(1))).alias("pair"))
+    # At most 676 rows.
+    counts = {r["pair"]: r["count"] for r in pairs.groupBy("pair").count().collect()}
+    total = sum(counts.values())
+    single = {b: (sum(counts.get(a + b, 0) for a in LOWER) + 1) / (total + 26) for b in LOWER}
+    table = [0.0, *[math.log10(single[b]) for b in LOWER]]
+    for a in LOWER:
+        after = sum(counts.get(a + b, 0) for b in LOWER)
+        chances = [(counts.get(a + b, 0) + 26 * single[b]) / (after + 26) for b in LOWER]
+        # Names and foreign words hold pairs that the corpus hardly has.
+        table += [0.0, *[math.log10(0.95 * chance + 0.05 / 26) for chance in chances]]
+    return F.split(F.lit(" ".join(map(repr, table))), " ").cast("array<double>")
+
+
+def text_likelihood(token: Column, letters: Column) -> Column:
+    """Logarithm of the likelihood of ``token`` as ordinary text, with the :func:`letter_table` ``letters``."""
+    kinds = F.translate(token, DIGITS + UPPER + LOWER + "+/-_", "0" * 10 + "A" * 26 + "a" * 26 + "-" * 4)
+    n, n_kinds = F.length(token), F.size(F.array_distinct(F.split(kinds, "")))
+    changes = F.length(F.regexp_replace(kinds, r"(.)\1*", "x")) - 1
+    stays = n - 1 - changes
+    shape = F.when(n_kinds > 1, stays * math.log10(STAY) + changes * F.log10((1 - STAY) / (n_kinds - 1))).otherwise(0.0)
+    digits, signs = (n - F.length(F.replace(kinds, F.lit(kind), F.lit(""))) for kind in "0-")
+    start = F.struct(F.lit(0).alias("before"), F.lit(0.0).alias("sum"))
+
+    def step(done: Column, c: Column) -> Column:
+        here = F.instr(F.lit(LOWER), c)
+        return F.struct(here.alias("before"), (done["sum"] + F.get(letters, done["before"] * 27 + here)).alias("sum"))
+
+    return shape - digits - signs * math.log10(4) + F.aggregate(F.split(F.lower(token), ""), start, step, lambda done: done["sum"])
+
+
+def random_score(token: Column, alphabet: str) -> Column:
+    """Sum of the squared scores of three tests whether the characters of ``token`` are drawn evenly from ``alphabet``."""
     k, n = len(alphabet), F.length(token)
     counts = F.transform(F.array(*map(F.lit, alphabet)), lambda c: n - F.length(F.replace(token, c, F.lit(""))))
     chi = F.aggregate(counts, F.lit(0.0), lambda total, c: total + c * c) * k / n - n
-    away = (n - 1) * (k * same - 1)
-    chance = normal_cdf((chi - (k - 1) - away) / F.sqrt(2 * (k - 1 + 2 * away)))
+    uneven = (chi - (k - 1)) / math.sqrt(2 * (k - 1))
 
     place = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c) - (k + 1) / 2)
     pairs = F.arrays_zip(F.slice(place, F.lit(1), n - 1).alias("a"), F.slice(place, F.lit(2), n - 1).alias("b"))
@@ -88,15 +125,22 @@ def text_chance(token: Column, alphabet: str, same: float) -> Column:
     runs = (changes - (n - 1) / 2) / (F.sqrt(n - 1.0) / 2)
     spread = (k * k - 1) / 12
     serial = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + p["a"] * p["b"]) / spread / F.sqrt(n - 1.0)
-    return F.when((F.abs(runs) > 3) | (F.abs(serial) > 3), F.lit(1.0)).otherwise(chance)
+    return uneven * uneven + runs * runs + serial * serial
 
 
-def token_chance(token: Column) -> Column:
-    """:func:`text_chance` in the narrowest encoding of ``token``; null for tokens without both letters and digits."""
-    chance = F.when(~(token.rlike("[0-9]") & token.rlike("[A-Za-z]")), F.lit(None).cast("double"))
-    for pattern, alphabet, same in ENCODINGS:
-        chance = chance.when(token.rlike(pattern), text_chance(token, alphabet, same))
-    return chance
+def token_chance(token: Column, letters: Column) -> Column:
+    """Greatest chance that ordinary text looks as random as ``token`` in its narrowest encoding.
+
+    It is 1 for tokens that fail the randomness tests, and null for tokens
+    without letters.  By Markov's inequality, text is at most this likely to
+    reach such a ratio of likelihoods.
+    """
+    size, score = F.when(~token.rlike("[A-Za-z]"), F.lit(None).cast("int")), F.when(~token.rlike("[A-Za-z]"), F.lit(None).cast("double"))
+    for pattern, alphabet in ENCODINGS:
+        size = size.when(token.rlike(pattern), F.lit(len(alphabet)))
+        score = score.when(token.rlike(pattern), random_score(token, alphabet))
+    ratio = text_likelihood(token, letters) + F.length(token) * F.log10(size)
+    return F.when(score > MAX_SCORE, F.lit(1.0)).otherwise(F.pow(F.lit(10.0), F.least(F.lit(0.0), ratio)))
 
 
 def band(size: Column) -> Column:
@@ -145,19 +189,22 @@ def scan_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     named = F.filter(find_spans(text, ASSIGN, 2), lambda s: F.length(s["value"]) >= 6)
     fixed = F.concat(of_kind(named, 0), of_kind(find_spans(text, ACCESS), 1), of_kind(find_spans(text, HEX), 2))
+    found = docs.select("doc_id", fixed.alias("fixed"), find_spans(text, TOKEN).alias("tokens"))
+    found = checkpoint_state(docs.sparkSession, found)
+    letters = letter_table(docs)
+    own = F.filter("tokens", lambda t: ~F.exists("fixed", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     tokens = F.transform(
-        find_spans(text, TOKEN),
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), band(s["end"] - s["start"]).alias("band"), token_chance(s["value"]).alias("chance")),
+        own,
+        lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), band(t["end"] - t["start"]).alias("band"), token_chance(t["value"], letters).alias("chance")),
     )
-    found = docs.select("doc_id", fixed.alias("fixed"), F.filter(tokens, lambda t: t["chance"].isNotNull()).alias("tokens"))
-    found = checkpoint_state(docs.sparkSession, found)
+    found = found.select("doc_id", "fixed", F.filter(tokens, lambda t: t["chance"].isNotNull()).alias("tokens"))
     each = found.select(F.explode("tokens").alias("t")).select(F.col("t.band").alias("band"), step_of(F.col("t.chance")).alias("step"))
     firsts = first_steps(each, rate)
 
     def limit(t: Column) -> Column:
         return F.coalesce(*[F.when(t["band"] == b, F.lit(firsts.get(b, LAST + 1))) for b in BANDS])
 
-    reported = F.filter(F.col("tokens"), lambda t: (step_of(t["chance"]) >= limit(t)) & ~F.exists("fixed", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    reported = F.filter(F.col("tokens"), lambda t: step_of(t["chance"]) >= limit(t))
     return found.select("doc_id", F.array_sort(F.concat("fixed", of_kind(reported, 3))).alias("spans"))
 
 
