@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import jaccard_join, language_id, license_scan, line_dedup, merkle, mixing, packing, quality, secret_scan, warc
+from landfall.llm import jaccard_join, language_id, license_scan, line_dedup, merkle, mixing, packing, quality, ranked_search, secret_scan, url_filter, warc
 from landfall.streaming.state import ensure_checkpoint_dir
 
 
@@ -88,3 +88,23 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near copies of every document."""
     return jaccard_join.join_similar(_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to every benchmark item, to see which repeat it or its subject."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+#: Hosts with the beginning of a path whose pages a crawl keeps or drops; the longest that fits decides.
+CRAWL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the crawl rules allow or block every page, and which rule decides."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), CRAWL_RULES)
