@@ -224,6 +224,25 @@ def apply_batch(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply one batch to the dimension ``dim``; returns ``(next_dim, rejected_rows)``.
 
+    The arguments are those of :func:`batch_parts`.
+    """
+    kept, opened, rejected = batch_parts(dim, batch_rows, key, tracked, valid_from, close_time, batch_time, null_safe, late)
+    return kept.unionByName(opened), rejected
+
+
+def batch_parts(
+    dim: DataFrame,
+    batch_rows: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    valid_from: str,
+    close_time: str | None = None,
+    batch_time=None,
+    null_safe: bool = False,
+    late: str = "keep",
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The versions of ``dim`` after closing what a batch changes, the versions that it opens, and its rejected rows.
+
     ``dim`` has the value columns plus ``valid_from, valid_to, is_current``.
     ``close_time`` names the batch column whose value closes a version;
     without it ``batch_time`` (a literal) is used.  With ``late='reject'`` a
@@ -266,7 +285,7 @@ def apply_batch(
         .select(*cols, F.col(valid_from).alias("valid_from"), F.lit(None).cast(dim.schema["valid_to"].dataType).alias("valid_to"), F.lit(True).alias("is_current"))
     )
     history = dim.filter(~F.col("is_current") | F.col(key).isNull())
-    return history.select(*cols, *SCD2_COLUMNS).unionByName(closed).unionByName(kept).unionByName(opened), rejected
+    return history.select(*cols, *SCD2_COLUMNS).unionByName(closed).unionByName(kept), opened, rejected
 
 
 def as_of(dim: DataFrame, t) -> DataFrame:

@@ -10,7 +10,7 @@ final tables as DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import json_values as jv
@@ -71,7 +71,12 @@ def clean_orders(changes: DataFrame, strict: bool = True, batch: str = "batch_mi
 
 def customer_candidates(changes: DataFrame, strict: bool = True, batch: str = "batch_minute") -> DataFrame:
     """Qualifying customer change rows, de-duplicated within a batch on values and change kind."""
-    docs = typed_documents(changes, strict).filter(rules.customer_qualifies(F.col("customer_id"), F.col("email")))
+    return distinct_customers(typed_documents(changes, strict), batch)
+
+
+def distinct_customers(docs: DataFrame, batch: str = "batch_minute") -> DataFrame:
+    """The customer change rows of typed documents, de-duplicated like :func:`customer_candidates`."""
+    docs = docs.filter(rules.customer_qualifies(F.col("customer_id"), F.col("email")))
     return docs.groupBy(batch, *CUSTOMER_KEY, *CUSTOMER_VALUES, "action", "is_update").agg(
         F.max(F.struct(*POSITION)).alias("pos")
     )
@@ -128,19 +133,23 @@ def dead_letters(changes: DataFrame, strict: bool = True, strict_nulls: bool = F
     return doc_rejects.unionByName(item_rejects)
 
 
+def has_cast_error(doc: Column) -> Column:
+    """True when a document holds a value, of its own or of an item, that cannot convert to its column type."""
+    doc_fields = {k: jv.ORDER_FIELDS[k] for k in ("order_id", "customer_id", "order_date")}
+    elems = jv.array_elements(doc, "$.items")
+    item_fields = {k: jv.ITEM_FIELDS[k] for k in ("item_id", "qty", "unit_price")}
+    bad_item = F.exists(F.coalesce(elems, F.array().cast("array<variant>")), lambda e: jv.any_cast_failed(e, item_fields))
+    return jv.any_cast_failed(doc, doc_fields) | bad_item
+
+
 def cast_error_rows(changes: DataFrame) -> DataFrame:
     """``INSERT`` change rows holding a value that cannot convert to its column type.
 
     Under the lenient option these rows load nothing and are dead-lettered
     with ``Cast error`` instead of failing their batch.
     """
-    inserts = changes.filter(F.col("action") == F.lit("INSERT")).withColumn("doc", jv.parse(F.col("raw_json")))
-    doc_fields = {k: jv.ORDER_FIELDS[k] for k in ("order_id", "customer_id", "order_date")}
-    bad_doc = jv.any_cast_failed(F.col("doc"), doc_fields)
-    elems = jv.array_elements(F.col("doc"), "$.items")
-    item_fields = {k: jv.ITEM_FIELDS[k] for k in ("item_id", "qty", "unit_price")}
-    bad_item = F.exists(F.coalesce(elems, F.array().cast("array<variant>")), lambda e: jv.any_cast_failed(e, item_fields))
-    return inserts.filter(bad_doc | bad_item).select(
+    inserts = changes.filter(F.col("action") == F.lit("INSERT"))
+    return inserts.filter(has_cast_error(jv.parse(F.col("raw_json")))).select(
         F.col("batch_minute").alias("rejected_at"),
         "source_file",
         "line_no",
@@ -148,10 +157,39 @@ def cast_error_rows(changes: DataFrame) -> DataFrame:
     )
 
 
-def without_cast_errors(changes: DataFrame) -> DataFrame:
-    """``changes`` minus the ``INSERT`` rows that hold an unconvertible value."""
-    bad = cast_error_rows(changes).select(F.col("rejected_at").alias("batch_minute"), "source_file", "line_no", F.lit("INSERT").alias("action"))
-    return changes.join(bad, ["batch_minute", "source_file", "line_no", "action"], "left_anti")
+def typed_changes(changes: DataFrame) -> DataFrame:
+    """Change rows with all values of their document, read once, for jobs with several consumers.
+
+    Adds the document's fields, ``items`` with the typed values of every
+    element, its 1-based ``item_no`` and, where a rule rejects it,
+    ``error_message`` and its text as ``raw_row``, and ``cast_error``: whether
+    a value of the document or an item cannot convert to its column type.
+    Such values read as NULL.
+    """
+    docs = typed_documents(changes, strict=False)
+
+    def failed(v: Column, read: Column | None, fields: dict, names: tuple[str, ...]) -> Column:
+        out = F.lit(False)
+        for name in names:
+            out = out | (jv.present(v, fields[name][0]) & (F.col(name) if read is None else read[name]).isNull())
+        return out
+
+    elements = F.transform(
+        jv.array_elements(F.col("doc"), "$.items"),
+        lambda e, i: F.struct((i + 1).alias("item_no"), *jv.values(e, jv.ITEM_FIELDS, strict=False), e.alias("element")),
+    )
+    docs = docs.withColumn("elements", elements)
+    bad_item = F.coalesce(F.exists("elements", lambda x: failed(x["element"], x, jv.ITEM_FIELDS, ("item_id", "qty", "unit_price"))), F.lit(False))
+    reason = lambda x: rules.item_reject_reason(x["qty"], x["unit_price"])
+    items = F.transform(
+        "elements",
+        lambda x: F.struct(
+            *[x[c].alias(c) for c in ("item_no", *jv.ITEM_FIELDS)], reason(x).alias("error_message"),
+            F.when(reason(x).isNotNull(), F.to_json(x["element"])).alias("raw_row"),
+        ),
+    )
+    bad_document = failed(F.col("doc"), None, jv.ORDER_FIELDS, ("order_id", "order_date", "customer_id"))
+    return docs.select("*", (bad_document | bad_item).alias("cast_error"), items.alias("items")).drop("doc", "elements")
 
 
 def batch_runs(changes: DataFrame, strict: bool = True) -> DataFrame:

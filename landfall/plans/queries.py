@@ -188,6 +188,19 @@ def orders_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     return cdc_merge.upsert_replay(q, od.ORDER_KEY, od.ORDER_VALUES, od.POSITION).select(*od.ORDER_KEY, *od.ORDER_VALUES)
 
 
+def orders_scd2_dedupe_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean orders when each batch is first cut to the newest document of every order."""
+    docs = od.typed_documents(_changes(spark, folder))
+    good = docs.filter(rules.order_qualifies(F.col("order_id"), F.col("customer_id"), F.col("status")))
+    columns = ["batch_minute", *od.ORDER_KEY, *od.ORDER_VALUES, "action", "is_update", *od.POSITION]
+    rest = [c for c in columns if c not in ("batch_minute", "order_id", "action")]
+    newest = good.filter("action = 'INSERT'").groupBy("batch_minute", "order_id", "action").agg(
+        F.max_by(F.struct(*rest), F.struct(*od.POSITION)).alias("r")
+    )
+    rows = newest.select("batch_minute", "order_id", "action", "r.*").unionByName(good.filter("action = 'DELETE'").select(*columns))
+    return cdc_merge.replay(rows, od.ORDER_KEY, od.ORDER_VALUES, od.POSITION).select(*od.ORDER_KEY, *od.ORDER_VALUES)
+
+
 def orders_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders when the merge runs once a day on the day's net changes."""
     files, lines, edits = od.stage_tables(spark, folder)
@@ -664,21 +677,39 @@ def account_current_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def account_daily_snapshot(spark: SparkSession, folder: str, first: str = "2026-06-01", last: str = "2026-06-28") -> DataFrame:
-    """Accounts per status and their balance at each midnight from ``first`` to ``last``.
+def _at_midnights(dim: DataFrame, first: str, last: str) -> DataFrame:
+    """The versions in force at each midnight from ``first`` to ``last``, given as ``as_of``.
 
     Each version is expanded to the midnights it covers (at most the days of
     the span), so no version is compared with a separate calendar table.
     """
-    dim = _dimension(spark, folder).filter(F.col("valid_from").isNotNull())
+    dim = dim.filter(F.col("valid_from").isNotNull())
     lo, hi = _ts(first), _ts(last)
     start = F.greatest(trunc_ntz("day", F.col("valid_from") + F.expr("INTERVAL 1 DAY") - F.expr("INTERVAL 1 MICROSECOND")), lo)
     end_excl = F.coalesce(F.col("valid_to"), hi + F.expr("INTERVAL 1 DAY"))
     stop = F.least(trunc_ntz("day", end_excl - F.expr("INTERVAL 1 MICROSECOND")), hi)
     expanded = dim.withColumn("_a", start).withColumn("_b", stop).filter(F.col("_a") <= F.col("_b"))
-    snaps = expanded.select(
-        F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 DAY"))).alias("as_of"), "status", "account_id", "balance", "valid_to"
-    ).filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("as_of")))
+    days = expanded.withColumn("as_of", F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 DAY")))).drop("_a", "_b")
+    return days.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("as_of")))
+
+
+def account_balance_history(spark: SparkSession, folder: str, first_day: str = "2026-06-01", last_day: str = "2026-06-28") -> DataFrame:
+    """Balance of every account at each midnight, to reconcile with ledger totals.
+
+    An account with several versions in force counts once, with the newest;
+    ``versions`` tells how many there were.
+    """
+    days = _at_midnights(_dimension(spark, folder).filter(F.col("account_id").isNotNull()), first_day, last_day)
+    open_end = F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")
+    newest = F.struct("valid_from", F.coalesce("valid_to", open_end).alias("valid_to"), "balance")
+    return days.groupBy(F.to_date("as_of").alias("day"), "account_id").agg(
+        F.max(newest)["balance"].alias("balance"), F.count(F.lit(1)).alias("versions")
+    )
+
+
+def account_daily_snapshot(spark: SparkSession, folder: str, first: str = "2026-06-01", last: str = "2026-06-28") -> DataFrame:
+    """Accounts per status and their balance at each midnight from ``first`` to ``last``."""
+    snaps = _at_midnights(_dimension(spark, folder), first, last)
     return snaps.groupBy("as_of", "status").agg(
         F.count(F.lit(1)).alias("versions"),
         F.count_distinct("account_id").alias("accounts"),
@@ -779,31 +810,6 @@ def orders_with_account_as_of(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def run_history(spark: SparkSession, folder: str, name: str = "orders", hours: int = 2) -> DataFrame:
-    """Runs of one job in the last ``hours`` before its latest run, newest first.
-
-    The run log is derived from the batches each job would have run: one
-    successful run per minute with new rows, scheduled and completed at that
-    minute.
-    """
-    if name == "orders":
-        runs = _changes(spark, folder).select("batch_minute").distinct()
-    else:
-        runs = _account_rows(spark, folder).select("batch_minute").distinct()
-    log = runs.select(
-        F.lit(name).alias("name"),
-        F.lit("SUCCEEDED").alias("state"),
-        F.lit(None).cast("string").alias("error_message"),
-        F.col("batch_minute").alias("scheduled_time"),
-        F.col("batch_minute").alias("completed_time"),
-    )
-    latest = Window.partitionBy()
-    recent = log.withColumn("_now", F.max("scheduled_time").over(latest)).filter(
-        F.col("scheduled_time") >= F.col("_now") - F.expr(f"INTERVAL {int(hours)} HOURS")
-    )
-    return recent.drop("_now").orderBy(F.desc("scheduled_time"))
-
-
 def scd2_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of broken invariants in the account dimension, one row per check."""
     return scd2.integrity_report(_dimension(spark, folder), "account_id")

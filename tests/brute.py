@@ -301,9 +301,59 @@ def clean_tables(folder, unit=minute, last_batch=None):
         ),
         "rejects": Counter(rejects),
         "sizes": sizes,
+        "rows": {"orders": orders, "customers": customers, "order_items": items},
     }
 
 
+KEY_OF = {
+    "orders": lambda v: (v["order_id"],),
+    "customers": lambda v: (v["customer_id"],),
+    "order_items": lambda v: (v["order_id"], v["item_id"]),
+}
+COLUMNS = {
+    "orders": ("order_id", "order_date", "status", "customer_id"),
+    "customers": ("customer_id", "name", "email", "country"),
+    "order_items": ("order_id", "item_id", "product", "qty", "unit_price"),
+}
+
+
+def follow_merge(model, name):
+    """Merge one clean table minute by minute.
+
+    Returns, per minute, the rows inserted, updated and deleted and the size
+    left behind, and the rows ``(minute, action, is_update, *values)`` that a
+    reader has to apply to follow the table.
+    """
+    table, loose, log, feed = {}, 0, {}, Counter()
+    batches = defaultdict(lambda: defaultdict(list))
+    for b, action, upd, pos, v in model["rows"][name]:
+        batches[b][KEY_OF[name](v)].append((action, upd, pos, tuple(v[c] for c in COLUMNS[name])))
+    for b in sorted({c[0] for c in model["changes"]}):
+        counts = [0, 0, 0]
+        for k, cs in batches[b].items():
+            old = [] if None in k else table.get(k, [])
+            new = old
+            if not old:
+                new = [c[3] for c in cs if c[0] == "INSERT"]
+                counts[0] += len(new)
+            elif ("DELETE", False) in {c[:2] for c in cs}:
+                new = []
+                counts[2] += len(old)
+            elif any(c[:2] == ("INSERT", True) for c in cs):
+                new = [max((c for c in cs if c[:2] == ("INSERT", True)), key=lambda c: c[2])[3]] * len(old)
+                counts[1] += len(old)
+            if None in k:
+                loose += len(new)
+            else:
+                table[k] = new
+            gone, came = Counter(old) - Counter(new), Counter(new) - Counter(old)
+            for action, rows in (("DELETE", gone), ("INSERT", came)):
+                for row, n in rows.items():
+                    feed[(b, action, bool(gone and came), *row)] += n
+        log[b] = (*counts, loose + sum(map(len, table.values())))
+    return log, feed
+
+
 def batch_runs(model):
     """``(batch_minute, change_rows, orders_after, customers_after, items_after, rejects_added)`` per minute."""
     batches = sorted({c[0] for c in model["changes"]})
