@@ -38,12 +38,14 @@ PIVOTS = 8
 BINS = 64
 #: Shingles known to be frequent, at most. They come last in the common order; any list gives the same links.
 FREQUENT = 200_000
+#: Bytes of text whose shingles a task holds at once.
+SET_BYTES = 1 << 18
 
 
 def _sets(batch: pa.RecordBatch, column: int = 1) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, shingle hashes and edges for each run of texts of a batch."""
     texts = [text or b"" for text in batch.column(column).cast(pa.binary()).to_pylist()]
-    for first, last in chunks(texts):
+    for first, last in chunks(texts, SET_BYTES):
         yield first, *shingle_sets(texts[first:last])
 
 
