@@ -136,8 +136,10 @@ def train(texts: list[bytes], langs: list[str], epochs: int = 3, batch: int = 32
 
 def sample_labelled(docs: DataFrame, rows: int) -> tuple[list[bytes], list[str]]:
     """Texts and languages of up to ``rows`` documents, drawn by the hash of their id."""
-    known = docs.filter("lang is not null and length(text) > 0")
-    drawn = known.select("text", "lang", F.xxhash64("doc_id", "text").alias("draw")).orderBy("draw").limit(rows).collect()
+    known = docs.filter("lang is not null and length(text) > 0").select("text", "lang", F.xxhash64("doc_id", "text").alias("draw"))
+    # The greatest hash that is drawn comes first, so that only the texts of the sample move.
+    last = known.select("draw").orderBy("draw").limit(rows).agg(F.max("draw")).first()[0]
+    drawn = sorted(known.filter(F.col("draw") <= last).collect(), key=lambda r: (r["draw"], r["lang"]))[:rows] if last is not None else []
     return [r["text"].encode() for r in drawn], [r["lang"] for r in drawn]
 
 
