@@ -5,6 +5,10 @@ ratio of plain prose rises with its length, so the bands that a document or
 a chunk of it may lie in are given per length and interpolated between
 lengths.  Every chunk is judged by itself: chunks catch a long document whose
 faulty stretches a good whole would hide, and the other way round.
+
+The bands hold for one byte per letter.  UTF-8 takes two or three for most
+alphabets, which compress to little more, so texts in those are judged with
+one byte for each character.
 """
 
 from __future__ import annotations
@@ -48,6 +52,8 @@ CHUNK_BANDS = (
 )
 #: Least and greatest median ratio of a document's chunks, which varies less than single ones.
 MEDIAN_BAND = (1.25, 2.00)
+#: Kinds of characters outside ASCII that a text in an alphabet has, at most.
+ALPHABET = 128
 #: Greatest share of a document's chunks that may lie outside their bands.
 MAX_BAD_CHUNKS = 0.1
 
@@ -89,6 +95,23 @@ def text_counts(texts: list[bytes]) -> np.ndarray:
     )
 
 
+def one_byte_each(text: bytes) -> bytes:
+    """A text in another alphabet than the Latin one with one byte per character; any other text as it is.
+
+    Texts with more kinds of characters than an alphabet has, as in Chinese,
+    say more with each, and fit the bands with all their bytes.
+    """
+    if text.isascii():
+        return text
+    marks = np.frombuffer(text, np.uint8)
+    # More than one character in three takes several bytes, which no language in Latin letters comes near.
+    if 3 * np.count_nonzero(marks >= 0xC0) <= np.count_nonzero((marks & 0xC0) != 0x80):
+        return text
+    letters = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), "<u4")
+    kinds, which = np.unique(np.maximum(letters, 127), return_inverse=True)
+    return text if len(kinds) > ALPHABET else np.where(letters < 128, letters, 127 + which).astype(np.uint8).tobytes()
+
+
 def cut_chunks(text: bytes) -> list[bytes]:
     """All of a text in chunks; a last one too short for any band stays with the chunk before it."""
     edges = [*range(0, len(text), CHUNK), len(text)]
@@ -140,7 +163,7 @@ def judge_quality(docs: DataFrame, min_words: int = 10, max_repeated: int = 20)
             for start, end in chunks(texts):
                 own = texts[start:end]
                 counts = text_counts(own)
-                whole, middle, good = compression(own, pack)
+                whole, middle, good = compression([one_byte_each(text) for text in own], pack)
                 failed = (counts[:, 0] < min_words) | (100 * counts[:, 4] > max_repeated * counts[:, 0])
                 kept = ~failed & good
                 yield pa.RecordBatch.from_arrays(

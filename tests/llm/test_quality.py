@@ -70,3 +70,27 @@ def test_keep_good_returns_whole_rows(spark):
     assert good.columns == docs.columns
     assert {r["doc_id"] for r in good.collect()} == {r["doc_id"] for r in quality.judge_quality(docs).filter("kept").collect()}
     assert quality.keep_good(docs.limit(0)).count() == 0
+
+
+def test_all_alphabets_are_judged_alike(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id")
+    latin = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    texts = docs.filter("lang = 'en' and quality = 1")
+    noise = base64.b64encode(random.Random(4).randbytes(6000)).decode()
+    # Letters of one, two and three bytes: Latin, Cyrillic, Devanagari.
+    for first in (None, 0x410, 0x905):
+        other = latin if first is None else "".join(chr(first + i) for i in range(52))
+        judged = quality.judge_quality(texts.withColumn("text", F.translate("text", latin, other))).filter("not base_failed")
+        assert judged.agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.95
+        # Made-up noise in the same letters.
+        odd = " ".join(noise[i : i + 70] for i in range(0, len(noise), 70)).translate(str.maketrans(latin, other))
+        assert not quality.judge_quality(frame(spark, [(1, odd, None, None, 0, None, None)])).first()["kept"]
+
+
+def test_texts_with_many_kinds_of_characters():
+    # Made-up words of one to three ideographs, frequent ones first.
+    pick = random.Random(8)
+    words = ["".join(chr(0x4E00 + int(3000 * pick.random() ** 3)) for _ in range(pick.choice([1, 2, 2, 3]))) for _ in range(4000)]
+    text = "".join(words[int(4000 * pick.random() ** 4)] + ("，" if i % 9 == 0 else "") for i in range(3000)).encode()
+    assert quality.one_byte_each(text) == text
+    assert quality.compression([text], quality.zstandard.ZstdCompressor(level=quality.LEVEL))[2].all()
