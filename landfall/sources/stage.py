@@ -10,7 +10,7 @@ are skipped and never stop the rest of the file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.json_values import is_blank, is_single_json_value, trim_line
@@ -77,6 +77,27 @@ def land_lines(lines: DataFrame, objects: DataFrame) -> DataFrame:
     return rows.filter(_after_routing(F.col("arrived_at"), is_single_json_value(F.col("raw_json"))))
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``path, line_no, line`` of text files of any size, read in splits.
+
+    Spark cuts a large file into blocks that many tasks read.  Each task
+    numbers the lines of its blocks; the lines of the blocks before, one count
+    for each, then give their place in the file.  Only a newline ends a line.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")
+    )
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    blocks = blocks.select("path", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(blocks, ["path", "block"]).select("path", (F.col("at") + F.col("shift")).alias("line_no"), "line")
+
+
+def land_file(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no, raw_json`` of every line of a text file that is exactly one JSON value; others are skipped."""
+    return numbered_lines(spark, path).select("line_no", trim_line(F.col("line")).alias("raw_json")).filter(is_single_json_value(F.col("raw_json")))
+
+
 def _after_routing(routed_column, check):
     """``check`` tied to a column of the routed objects.
 

@@ -88,3 +88,21 @@ def test_orders_meet_the_versions_of_their_time(spark, small):
     got = q.orders_with_account_as_of(spark, small)
     want = orders.join(versions, valid, "left").select(*got.columns)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_line_numbers_do_not_depend_on_the_splits(spark, tmp_path):
+    # Made-up lines of many lengths, some blank or malformed, one with a carriage return and other separators.
+    lines = [f'{{"n": {i}, "pad": "{"x" * (i * 37 % 400)}"}}' if i % 7 else ["", "{", "  ", '{"a": "\u2028"}\r'][i % 4] for i in range(3000)]
+    for name, part in (("a.json", lines), ("b.json", lines[:10]), ("c.json", [])):
+        (tmp_path / name).write_bytes("".join(line + "\n" for line in part).encode())
+    want = {("a.json", i, line) for i, line in enumerate(lines, 1)} | {("b.json", i, line) for i, line in enumerate(lines[:10], 1)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (before, "16k", "1k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            found = stage.numbered_lines(spark, str(tmp_path))
+            assert {(r["path"].rsplit("/", 1)[1], r["line_no"], r["line"]) for r in found.collect()} == want
+            landed = {r["line_no"] for r in stage.land_file(spark, str(tmp_path / "a.json")).collect()}
+            assert landed == {i for i, line in enumerate(lines, 1) if line.startswith('{"')}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
