@@ -45,8 +45,8 @@ def document_field_profile(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- drift
 
 
-def table_drift(clean: DataFrame, reload: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys whose distinct rows differ between two builds of a table.
+def table_drift(clean: DataFrame, reload: DataFrame, keys: list[str], repeats: bool = False) -> DataFrame:
+    """Keys whose distinct rows differ between two builds of a table; with ``repeats``, their numbers count too.
 
     Rows are counted on both sides by all their columns, then by key, so no
     key's rows ever meet in one place, however many it has.  Returns the
@@ -56,7 +56,8 @@ def table_drift(clean: DataFrame, reload: DataFrame, keys: list[str]) -> DataFra
     sides = clean.withColumns({"c": F.lit(1), "r": F.lit(0)}).unionByName(reload.withColumns({"c": F.lit(0), "r": F.lit(1)}))
     counts = [F.sum(c).alias(c) for c in ("c", "r")]
     rows = sides.groupBy(*clean.columns).agg(*counts)
-    by_key = rows.groupBy(*keys).agg(*counts, F.max((F.col("c") == 0) | (F.col("r") == 0)).alias("differs"))
+    differs = F.col("c") != F.col("r") if repeats else (F.col("c") == 0) | (F.col("r") == 0)
+    by_key = rows.groupBy(*keys).agg(*counts, F.max(differs).alias("differs"))
     drift = F.when(F.col("c") == 0, "missing").when(F.col("r") == 0, "stale").otherwise("changed")
     return by_key.filter("differs").select(*keys, drift.alias("drift"), F.col("c").alias("clean_rows"), F.col("r").alias("reload_rows"))
 

@@ -77,6 +77,13 @@ def land_lines(lines: DataFrame, objects: DataFrame) -> DataFrame:
     return rows.filter(_after_routing(F.col("arrived_at"), is_single_json_value(F.col("raw_json"))))
 
 
+def skipped_lines(lines: DataFrame, objects: DataFrame) -> DataFrame:
+    """``path, line_no, raw_line`` of the lines that :func:`land_lines` skips as malformed; blank ones are left out."""
+    text = trim_line(F.col("line"))
+    rows = lines.join(objects, "path").select("path", "line_no", text.alias("raw_line"), "last_modified")
+    return rows.filter(_after_routing(F.col("last_modified"), ~is_single_json_value(F.col("raw_line")) & ~is_blank(F.col("raw_line")))).drop("last_modified")
+
+
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``path, line_no, line`` of text files of any size, read in splits.
 

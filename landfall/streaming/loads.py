@@ -9,6 +9,9 @@ record isn't loaded again, by either way:
 * :func:`start_ingest` takes notices of new objects as a stream and loads
   those that aren't recorded, skipping malformed lines.
 
+:func:`withdraw` takes objects back for good: their rows leave the raw table
+and neither way loads them again.
+
 A load writes its rows to a folder of its own and its record last.  The raw
 table is made of the loads that the record names, so a load that stops half
 way leaves nothing in it.
@@ -29,6 +32,7 @@ from landfall.streaming.tables import read_or_empty, remove_folder
 
 RECORD_SCHEMA = "path string, feed string, loaded_by string, rows_loaded bigint, malformed bigint, loaded_at timestamp_ntz, load string"
 RAW_SCHEMA = "source_file string, line_no int, raw_json string, arrived_at timestamp_ntz, loaded_at timestamp_ntz"
+WITHDRAWN_SCHEMA = "path string, feed string, withdrawn_at timestamp_ntz"
 BACKFILL, AUTO_INGEST = "backfill", "auto_ingest"
 
 
@@ -38,17 +42,30 @@ def load_record(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_table(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The raw table of ``feed``: the rows of all recorded loads."""
+    """The raw table of ``feed``: the rows of all recorded loads, without those of withdrawn objects."""
     loads = load_record(spark, folder).filter(F.col("feed") == feed).select("load").distinct()
     rows = read_or_empty(spark, f"{folder}/{feed}_raw", RAW_SCHEMA + ", load string")
-    return rows.join(loads, "load", "left_semi").drop("load")
+    gone = withdrawn(spark, folder, feed).select(F.col("path").alias("source_file"))
+    return rows.join(loads, "load", "left_semi").join(gone, "source_file", "left_anti").select(*[c for c in rows.columns if c != "load"])
+
+
+def withdrawn(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """The objects that were taken back from ``feed``."""
+    return read_or_empty(spark, f"{folder}/withdrawn", WITHDRAWN_SCHEMA).filter(F.col("feed") == feed)
+
+
+def withdraw(objects: DataFrame, folder: str, feed: str) -> None:
+    """Take ``objects`` (``path``) back from the raw table of ``feed``, loaded or not, and keep them out from now on."""
+    now = F.lit(dt.datetime.now()).cast("timestamp_ntz")
+    # One file, so that all of them go or none.
+    objects.select("path", F.lit(feed).alias("feed"), now.alias("withdrawn_at")).coalesce(1).write.mode("append").parquet(f"{folder}/withdrawn")
 
 
 def _load(objects: DataFrame, lines: DataFrame, folder: str, feed: str, loaded_by: str) -> int:
     """Load the objects (``path, last_modified``) that aren't recorded for ``feed``; returns how many."""
     spark = objects.sparkSession
     load, now = str(uuid.uuid4()), F.lit(dt.datetime.now()).cast("timestamp_ntz")
-    known = load_record(spark, folder).filter(F.col("feed") == feed).select("path")
+    known = load_record(spark, folder).filter(F.col("feed") == feed).select("path").union(withdrawn(spark, folder, feed).select("path"))
     new = objects.dropDuplicates(["path"]).join(known, "path", "left_anti").persist()
     text = trim_line(F.col("line"))
     # The number of lines that each object has of each kind decides before anything is written.
