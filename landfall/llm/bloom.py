@@ -78,6 +78,6 @@ def seen(table: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]
     local = table.mapInArrow(build, "slice int, once binary, twice binary")
     merged = local.repartition(SLICES, "slice").mapInArrow(merge, "slice int, bits binary")
     bitmap = np.zeros(size, np.uint8)
-    for row in merged.toLocalIterator():
+    for row in merged.collect():
         bitmap[row["slice"] * part : (row["slice"] + 1) * part] = np.frombuffer(row["bits"], np.uint8)
     return bitmap

@@ -7,10 +7,12 @@ first few shingles of each, in any common order.  Each cell names a pivot,
 and a document joins the regions of the pivots with which it shares most cells.
 Documents within the radius of a pivot are connected through it, however
 many there are, without pairing them.  This repeats with new pivots for
-cells that still hold more than one component.  What can then still link
-are documents on the boundary between components of a cell; the triangle
-inequality on their distances to a common pivot, and bounds on set sizes and
-on counts per hash bucket, leave few of those pairs to compare in full.
+cells that still hold more than one component, until a bounded number of
+pairs per document is left across components, or a turn fails to halve them.
+What can then still link are documents on the boundary between components of
+a cell; the triangle inequality on their distances to a common pivot, and
+bounds on set sizes and on counts per hash bucket, leave few of those pairs
+to compare in full.
 
 No link is lost: every linked pair shares a cell, and a cell is done only
 when all its documents are connected or all pairs across are excluded or
@@ -19,6 +21,7 @@ compared.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +35,8 @@ from landfall.llm.words import SHINGLE_BITS, chunks, mix, shingle_sets
 from landfall.streaming.state import checkpoint_state
 
 PERCENT = 80
-ROUNDS = 2
+#: Another turn is worth its reading of texts only while an open document has more pairs across components than this.
+PAIRS_PER_DOCUMENT = 500
 #: Pivots that a document is compared with in each round.
 PIVOTS = 8
 BINS = 64
@@ -107,15 +111,19 @@ def unpack_set(data: bytes) -> np.ndarray:
     return whole.view("<u8").ravel()
 
 
-def connect(links: DataFrame) -> DataFrame:
+def connect(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a, b``), the least node reachable.
 
     Labels spread along links and then jump to their own label's label, so
-    long chains take few rounds.
+    long chains take few rounds.  They begin at ``known``, the components of
+    a part of the links, where it is given.
     """
     spark = links.sparkSession
     both = checkpoint_state(spark, links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = checkpoint_state(spark, both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component")))
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component"))
+    if known is not None:
+        labels = labels.join(known.withColumnRenamed("component", "known"), "node", "left").select("node", F.least("component", "known").alias("component"))
+    labels = checkpoint_state(spark, labels)
     while True:
         near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
         spread = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("mid"))
@@ -242,9 +250,9 @@ def join_similar(docs: DataFrame, filter_mb: int = 32) -> DataFrame:
         ids = near.select(F.col("a").alias("set_id")).union(near.select("b"))
         return checkpoint_state(spark, _compare(near, shingles_of(docs, sketches.join(ids, "set_id", "left_semi").select("doc_id"))))
 
-    compared = links = None
+    compared = components = before = None
     open_cells = held.withColumn("component", F.col("set_id"))
-    for turn in range(ROUNDS):
+    for turn in itertools.count():
         # The pivot of a cell is the document with the fewest shingles before it. Those are rare ones, which in a
         # copy come from its own edits, so the pivot is the least edited copy and lies nearest to the others.
         draw = F.struct("rank", F.xxhash64(F.lit(turn), "set_id").alias("draw"), F.col("set_id").alias("pivot"), F.col("component").alias("of"))
@@ -255,10 +263,16 @@ def join_similar(docs: DataFrame, filter_mb: int = 32) -> DataFrame:
         found = measure(nearest)
         compared = found if compared is None else compared.union(found)
         links = compared.filter(F.col("same") * 100 >= F.col("union") * PERCENT).select("a", "b")
-        components = connect(links)
+        components = connect(links, components)
         labelled = held.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        mixed = labelled.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("cell")
-        open_cells = checkpoint_state(spark, labelled.join(mixed, "cell"))
+        parts = labelled.groupBy("cell", "component").agg(F.count(F.lit(1)).cast("double").alias("n")).groupBy("cell")
+        # Each document of a cell stands for its share of the pairs across.
+        mixed = parts.agg(((F.sum("n") - F.sum(F.col("n") * F.col("n")) / F.sum("n")) / 2).alias("across"), F.count(F.lit(1)).alias("parts")).filter("parts > 1")
+        open_cells = checkpoint_state(spark, labelled.join(mixed.select("cell", "across"), "cell"))
+        pairs, documents = open_cells.agg(F.coalesce(F.sum("across"), F.lit(0.0)), F.count(F.lit(1))).first()
+        if pairs <= PAIRS_PER_DOCUMENT * documents or (before is not None and 2 * pairs > before):
+            break
+        before = pairs
 
     # Distances to the pivot that each document was compared with first.
     distance = found_distance(compared)
@@ -273,9 +287,11 @@ def join_similar(docs: DataFrame, filter_mb: int = 32) -> DataFrame:
         & ~F.coalesce((F.col("pivot_a") == F.col("pivot_b")) & (F.abs(F.col("distance_a") - F.col("distance_b")) > 1 - PERCENT / 100 + 1e-9), F.lit(False))
     )
     rest = measure(across.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())
-    links = links.union(rest.filter(F.col("same") * 100 >= F.col("union") * PERCENT).select("a", "b"))
+    more = rest.filter(F.col("same") * 100 >= F.col("union") * PERCENT).select("a", "b")
+    if not more.isEmpty():
+        components = connect(links.union(more), components)
 
-    of_set = connect(links).withColumnRenamed("node", "set_id")
+    of_set = components.withColumnRenamed("node", "set_id")
     placed = rows.drop("bins", "cells", "ranks").join(of_set, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = placed.filter("n_shingles > 0").groupBy(F.col("component").alias("of")).agg(F.min("doc_id").alias("least"))
     joined = placed.join(least, (F.col("component") == F.col("of")) & (F.col("n_shingles") > 0), "left")

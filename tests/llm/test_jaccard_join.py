@@ -48,9 +48,10 @@ def test_odd_rows(spark):
     assert jaccard_join.join_similar(frame(spark, rows).limit(0), filter_mb=1).count() == 0
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_families_near_the_limit(spark, seed):
-    """Copies of copies with edits around the limit, and a passage that unrelated texts share."""
+@pytest.mark.parametrize("seed, pairs", [(1, jaccard_join.PAIRS_PER_DOCUMENT), (2, 0)])
+def test_families_near_the_limit(spark, monkeypatch, seed, pairs):
+    """Copies of copies with edits around the limit, and a passage that unrelated texts share, in one turn and in several."""
+    monkeypatch.setattr(jaccard_join, "PAIRS_PER_DOCUMENT", pairs)
     make = random.Random(seed)
     words = [f"w{i}" for i in range(4000)]
     passage = make.choices(words, k=30)
