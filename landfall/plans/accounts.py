@@ -8,6 +8,9 @@ account object.  Each minute of arrival is one batch; the dimension tracks
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -139,50 +142,45 @@ LATE_SCHEMA = (
 )
 
 
-def late_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
+def late_rows(rows: DataFrame) -> DataFrame:
     """Rows the ``late='reject'`` option refuses: a NULL ``updated_at``, or one older than the
     newest version current for its account when its batch starts.
 
     Whether a row is refused depends on every earlier batch of its account,
-    so each account's rows are folded in batch order by a small pandas
-    function under ``applyInPandas``; accounts are independent and spread
-    over tasks by the shuffle on ``account_id``.  Rows without an account id
-    match no version, so only a NULL ``updated_at`` refuses them.
+    so each task streams through the rows of its accounts in batch order.  It
+    remembers the tracked values of the current versions, each with the
+    newest start, so a long history takes no memory.  Rows without an account
+    id match no version, so only a NULL ``updated_at`` refuses them.
     """
-    tracked = list(TRACKED)
-
-    def _late_fold(pdf):
-        """Apply one account's batches in order under ``late='reject'``; return the refused rows."""
-        import pandas as pd
-
-        current = []
-        refused = []
-        for _, rows in pdf.sort_values(["batch_minute", "source_file", "line_no"]).groupby("batch_minute", sort=True):
-            starts = [v["updated_at"] for v in current]
-            newest = max(starts) if starts else None
-            applied = []
-            for r in rows.to_dict("records"):
-                ts = r["updated_at"]
-                if ts is None or pd.isna(ts) or (newest is not None and ts < newest):
-                    refused.append({**r, "current_from": newest})
+    cols = ["batch_minute", "source_file", "line_no", "account_id", "updated_at"]
+
+    def after(current: dict, applied: dict) -> dict:
+        """The current versions after a batch: those that no row differs from, or else its rows."""
+        came = [{values[i] for values in applied} - {None} for i in range(len(TRACKED))]
+        kept = {v: ts for v, ts in current.items() if all(x is None or new <= {x} for x, new in zip(v, came))}
+        return kept or applied
+
+    def walk(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        account = minute = newest = None
+        current, applied = {}, {}
+        for part in parts:
+            refused, starts = [], []
+            for batch, _, _, key, ts, *values in zip(*(column.to_pylist() for column in part.columns)):
+                if key != account:
+                    account, minute, newest, current, applied = key, batch, None, {}, {}
+                elif batch != minute:
+                    minute, current, applied = batch, after(current, applied), {}
+                    newest = max(current.values(), default=None)
+                refused.append(ts is None or (newest is not None and ts < newest))
+                if refused[-1]:
+                    starts.append(newest)
                 else:
-                    applied.append(r)
-
-            def differs(v, r):
-                return any(
-                    v[c] is not None and r[c] is not None and not pd.isna(v[c]) and not pd.isna(r[c]) and v[c] != r[c]
-                    for c in tracked
-                )
-
-            current = [v for v in current if not any(differs(v, r) for r in applied)]
-            if not current:
-                current = applied
-        cols = ["batch_minute", "source_file", "line_no", "account_id", "updated_at", "current_from"]
-        return pd.DataFrame(refused, columns=cols)
-
-    cols = ["batch_minute", "source_file", "line_no", "account_id", "updated_at", *TRACKED]
-    keyed = rows.filter(F.col("account_id").isNotNull()).select(*cols)
-    refused = keyed.groupBy("account_id").applyInPandas(_late_fold, LATE_SCHEMA)
+                    applied[tuple(values)] = max(ts, applied.get(tuple(values), ts))
+            kept = part.select(cols).filter(pa.array(refused, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(starts, pa.timestamp("us"))], [*cols, "current_from"])
+
+    keyed = rows.filter(F.col("account_id").isNotNull()).select(*cols, *TRACKED)
+    refused = keyed.repartition("account_id").sortWithinPartitions("account_id", "batch_minute").mapInArrow(walk, LATE_SCHEMA)
     loose = rows.filter(F.col("account_id").isNull() & F.col("updated_at").isNull()).select(
         "batch_minute", "source_file", "line_no", "account_id", "updated_at", F.lit(None).cast("timestamp_ntz").alias("current_from")
     )

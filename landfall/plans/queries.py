@@ -16,6 +16,7 @@ from landfall.functions import json_values as jv
 from landfall.functions import rules
 from landfall.functions.times import trunc_ntz
 from landfall.operators import cdc_merge, ordering, scd2
+from landfall.operators.interval_join import in_force
 from landfall.plans import accounts as acc
 from landfall.plans import orders as od
 from landfall.sources import changes as chg
@@ -664,7 +665,7 @@ def scd2_dedupe_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def scd2_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Account records the late-data option refuses: older than the account's current version."""
-    return acc.late_rows(spark, _account_rows(spark, folder))
+    return acc.late_rows(_account_rows(spark, folder))
 
 
 def account_current_by_branch(spark: SparkSession, folder: str) -> DataFrame:
@@ -772,41 +773,12 @@ def account_status_durations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_with_account_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Each clean order with the versions of its customer's accounts valid at the order date.
-
-    A range condition on a hot customer would pair every order with every
-    version of that customer.  Versions are expanded to the days they cover
-    that have orders, so one order far in the future adds one day, and joined on ``(customer_id, day)``, so an order meets only versions
-    alive on its day before the exact interval test.
-    """
+    """Each clean order with the versions of its customer's accounts valid at the order date."""
     orders = checkpoint_state(spark, od.clean_orders(_changes(spark, folder)))
-    # One short text per calendar day with orders, which the span of dates bounds, not the orders.
-    listed = _scalar(orders.agg(F.concat_ws(",", F.collect_set(F.to_date("order_date").cast("string")))))
-    order_days = F.split(F.lit(listed), ",").cast("array<date>") if listed else F.array().cast("array<date>")
-    dim = _dimension(spark, folder).filter(
-        F.col("customer_id").isNotNull() & F.col("valid_from").isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-    )
-    days = F.filter(order_days, lambda d: (d >= F.to_date("valid_from")) & (F.col("valid_to").isNull() | (d <= F.to_date("valid_to"))))
-    v = dim.select(
-        F.col("customer_id").alias("v_customer_id"),
-        "account_id",
-        "account_type",
-        F.col("status").alias("v_status"),
-        "balance",
-        "branch",
-        "valid_from",
-        "valid_to",
-        F.explode(days).alias("v_day"),
-    )
-    o = orders.select("order_id", "order_date", "customer_id", F.to_date("order_date").alias("o_day"))
-    cond = (
-        (o["customer_id"] == v["v_customer_id"])
-        & (o["o_day"] == v["v_day"])
-        & (v["valid_from"] <= o["order_date"])
-        & (v["valid_to"].isNull() | (v["valid_to"] > o["order_date"]))
-    )
-    return o.join(v, cond, "left").select(
-        "order_id", "order_date", "customer_id", "account_id", "account_type", F.col("v_status").alias("status"), "balance", "branch"
+    dim = _dimension(spark, folder).select(*acc.DIMENSION_COLUMNS)
+    valid = in_force(orders, "order_date", dim, "customer_id", "valid_from", "valid_to")
+    return orders.select("order_id", "order_date", "customer_id").join(valid, ["customer_id", "order_date"], "left").select(
+        "order_id", "order_date", "customer_id", "account_id", "account_type", "status", "balance", "branch"
     )
 
 
