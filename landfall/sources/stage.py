@@ -84,6 +84,10 @@ def skipped_lines(lines: DataFrame, objects: DataFrame) -> DataFrame:
     return rows.filter(_after_routing(F.col("last_modified"), ~is_single_json_value(F.col("raw_line")) & ~is_blank(F.col("raw_line")))).drop("last_modified")
 
 
+#: What :func:`with_line_numbers` needs of the lines of text files.
+BLOCK_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line")
+
+
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``path, line_no, line`` of text files of any size, read in splits.
 
@@ -91,13 +95,17 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     numbers the lines of its blocks; the lines of the blocks before, one count
     for each, then give their place in the file.  Only a newline ends a line.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")
-    )
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return with_line_numbers(lines.selectExpr(*BLOCK_COLUMNS)).select("path", "line_no", "line")
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """``lines`` (``path, block`` and others, as read) with ``line_no``, their place in the whole file."""
+    lines = lines.withColumn("at", F.monotonically_increasing_id())
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = lines.groupBy("path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     blocks = blocks.select("path", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
-    return lines.join(blocks, ["path", "block"]).select("path", (F.col("at") + F.col("shift")).alias("line_no"), "line")
+    return lines.join(blocks, ["path", "block"]).withColumn("line_no", F.col("at") + F.col("shift")).drop("at", "shift", "block")
 
 
 def land_file(spark: SparkSession, path: str) -> DataFrame:

@@ -23,6 +23,7 @@ from landfall.functions import json_values as jv
 from landfall.functions.times import trunc_ntz
 from landfall.plans import orders as od
 from landfall.streaming.jobs import APPENDED, CHANGE_SCHEMA, RAW_SCHEMA
+from landfall.streaming.state import query_id
 from landfall.streaming.tables import read_or_empty
 
 COUNTS_SCHEMA = "hour timestamp_ntz, error_message string, rejects bigint, query string, batch bigint, counted_at timestamp_ntz"
@@ -49,16 +50,12 @@ def start_hourly_landing_report(
     def run(batch: DataFrame, batch_id: int) -> None:
         for name, part in zip(("per_hour", "per_customer"), _partials(batch)):
             part = part.withColumn("counted_at", F.localtimestamp())
-            part.write.mode("overwrite").parquet(os.path.join(state_dir, name, f"query={_query_id(batch)}", f"batch={batch_id}"))
+            part.write.mode("overwrite").parquet(os.path.join(state_dir, name, f"query={query_id(batch)}", f"batch={batch_id}"))
 
     rows = spark.readStream.schema(RAW_SCHEMA).parquet(raw_dir)
     return _start(rows.writeStream.foreachBatch(run), checkpoint_dir, every, available_now)
 
 
-def _query_id(batch: DataFrame) -> str:
-    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-
-
 def _start(writer: DataStreamWriter, checkpoint_dir: str, every: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
@@ -109,7 +106,7 @@ def start_reject_counts(
     """
 
     def run(counts: DataFrame, batch_id: int) -> None:
-        counts.withColumns({"query": F.lit(_query_id(counts)), "batch": F.lit(batch_id).cast("bigint"), "counted_at": F.localtimestamp()}).write.mode("append").parquet(counts_dir)
+        counts.withColumns({"query": F.lit(query_id(counts)), "batch": F.lit(batch_id).cast("bigint"), "counted_at": F.localtimestamp()}).write.mode("append").parquet(counts_dir)
 
     rejects = spark.readStream.schema(APPENDED["rejected_records"]).parquet(rejects_dir)
     counts = rejects.groupBy(trunc_ntz("hour", "rejected_at").alias("hour"), "error_message").agg(F.count(F.lit(1)).alias("rejects"))

@@ -45,3 +45,8 @@ def checkpoint_state(spark: SparkSession, df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def query_id(batch: DataFrame) -> str:
+    """The id of the streaming query that gives ``batch``, which its checkpoint keeps."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

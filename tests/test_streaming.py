@@ -44,6 +44,23 @@ def test_ingest_lands_lines_once_across_restarts(spark):
     assert got.select("source_file", "line_no").distinct().count() == 4
 
 
+def test_large_objects_are_ingested_in_splits(spark):
+    base = tempfile.mkdtemp(prefix="landfall-stream-")
+    stage_dir, raw, ckpt = (os.path.join(base, p) for p in ("stage", "raw", "ckpt"))
+    lines = ["" if i % 7 == 0 else f'{{"order_id": {i}, "note": "{"x" * (i % 50)}"}}' for i in range(1, 3001)]
+    _write(stage_dir, "orders/orders_1.json", lines)
+    _write(stage_dir, "orders/orders_2.json", lines[:5])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        ingest.start_ingest(spark, stage_dir, raw, ckpt, "orders", available_now=True).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = spark.read.parquet(raw).select("source_file", "line_no", F.get_json_object("raw_json", "$.order_id").cast("int")).collect()
+    assert all(line_no == order_id for _, line_no, order_id in got)
+    assert len(got) == len(set(got)) == sum(map(bool, lines)) + 5
+
+
 def test_orders_job_merges_and_logs_each_batch(spark):
     base = tempfile.mkdtemp(prefix="landfall-job-")
     stage_dir, raw, ckpt, state, jckpt = (os.path.join(base, p) for p in ("stage", "raw", "ckpt", "state", "jckpt"))
