@@ -15,6 +15,7 @@ below the middle of the alphabet, and correlation of neighbours.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,24 +55,63 @@ STEPS, LAST = 10, 300
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
+def hold(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, though lambdas in ``use`` read it for each element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_blocks(values: Column) -> Column:
+    """An array cut into about as many arrays as each of them has elements."""
+
+    def cut(held: Column) -> Column:
+        n = F.greatest(F.size(held), F.lit(1))
+        width = F.ceil(F.sqrt(n)).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.ceil(n / width).cast("int") - 1), lambda i: F.slice(held, i * width + 1, width))
+
+    return hold(values, cut)
+
+
 def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
     """Leftmost non-overlapping matches as ``start, end, value``, in code points, end exclusive.
 
     The text between matches gives their places, since matches themselves
-    come without any.
+    come without any.  Places are summed up within blocks of matches first and
+    then over the blocks, as each sum copies the spans before it.
     """
     p = F.lit(pattern)
     between = F.transform(F.split(text, pattern, -1), F.length)
     found = F.arrays_zip(between.alias("gap"), F.transform(F.regexp_extract_all(text, p, F.lit(0)), F.length).alias("size"), F.regexp_extract_all(text, p, F.lit(group)).alias("value"))
     found = F.filter(found, lambda m: m["size"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
-    def step(done: Column, m: Column) -> Column:
+    def add(done: Column, m: Column) -> Column:
         begin = done["at"] + m["gap"]
         span = F.struct(begin.alias("start"), (begin + m["size"]).alias("end"), m["value"].alias("value"))
         return F.struct((begin + m["size"]).alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(found, start, step, lambda done: done["spans"])).otherwise(F.array().cast(SPANS))
+    def add_block(done: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct((done["at"] + s["start"]).alias("start"), (done["at"] + s["end"]).alias("end"), s["value"].alias("value")))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["blocks"], F.array(moved)).alias("blocks"))
+
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    blocks = F.transform(in_blocks(found), lambda block: F.aggregate(block, none, add))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+    spans = F.aggregate(blocks, start, add_block, lambda done: F.flatten(done["blocks"]))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
+
+
+def apart(tokens: Column, fixed: Column) -> Column:
+    """The ``tokens`` that overlap none of the ``fixed`` spans.
+
+    Spans of one kind don't overlap each other, so only the last that begins
+    before a token's end can reach into it, and that is in the last such block.
+    """
+
+    def reached(t: Column, blocks: Column) -> Column:
+        last = F.try_element_at(F.filter(blocks, lambda b: F.get(b, 0)["start"] < t["end"]), F.lit(-1))
+        return F.coalesce(F.exists(last, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])), F.lit(False))
+
+    kinds = F.array(*[in_blocks(F.filter(fixed, lambda s: s["kind"] == kind)) for kind in range(3)])
+    return hold(kinds, lambda held: F.filter(tokens, lambda t: ~F.exists(held, lambda blocks: reached(t, blocks))))
 
 
 def letter_table(docs: DataFrame) -> Column:
@@ -183,8 +223,7 @@ def scan_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
     A named secret needs a value of 6 characters or more.  Random tokens that
     overlap a span of the three patterns are not repeated.  ``rate`` bounds
     the expected share of ordinary text among the random tokens.  Null text
-    has no spans; other columns are not read.  The work per text grows with
-    the square of its number of spans.
+    has no spans; other columns are not read.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     named = F.filter(find_spans(text, ASSIGN, 2), lambda s: F.length(s["value"]) >= 6)
@@ -192,9 +231,8 @@ def scan_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
     found = docs.select("doc_id", fixed.alias("fixed"), find_spans(text, TOKEN).alias("tokens"))
     found = checkpoint_state(docs.sparkSession, found)
     letters = letter_table(docs)
-    own = F.filter("tokens", lambda t: ~F.exists("fixed", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     tokens = F.transform(
-        own,
+        apart(F.col("tokens"), F.col("fixed")),
         lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), band(t["end"] - t["start"]).alias("band"), token_chance(t["value"], letters).alias("chance")),
     )
     found = found.select("doc_id", "fixed", F.filter(tokens, lambda t: t["chance"].isNotNull()).alias("tokens"))
