@@ -53,10 +53,11 @@ def profile_fields(documents: DataFrame, group: str, time: str, doc: str = "doc"
         for _ in range(LEVELS):
             types = F.transform("open", lambda n: F.struct(n["path"].alias("path"), json_type(n["value"]).alias("type")))
             rows = rows.select(group, time, F.flatten(F.transform("open", _children)).alias("open"), F.concat("seen", types).alias("seen"))
-        rows = checkpoint_state(spark, rows)
-        finished = rows.filter(F.size("open") == 0).select(group, time, "seen")
+        # A document's fields take many times its size, so those that are complete go straight to the counts.
+        deeper = F.size("open") > 0
+        finished = rows.select(group, time, F.when(deeper, F.array().cast(_SEEN)).otherwise(F.col("seen")).alias("seen"))
         done = finished if done is None else done.unionByName(finished)
-        rows = rows.filter(F.size("open") > 0)
+        rows = checkpoint_state(spark, rows.filter(deeper))
         if rows.isEmpty():
             break
     one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")

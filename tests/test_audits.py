@@ -136,3 +136,15 @@ def test_newest_document_of_each_batch_and_daily_balances(spark, small, model):
         for account, own in of.items():
             want[day.date(), account, max(own, key=lambda x: x[0])[1], len(own)] += 1
     assert found == want
+
+
+def test_only_deep_documents_are_stored_while_fields_are_counted(spark, monkeypatch):
+    stored = []
+    keep = json_profile.checkpoint_state
+    monkeypatch.setattr(json_profile, "checkpoint_state", lambda *a: stored.append(keep(*a)) or stored[-1])
+    texts = ['{"a": [1, 2]}'] * 9 + ['{"a": {"b": {"c": {"d": {"e": 1}}}}}']
+    rows = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "feed string, at int, text string")
+    found = json_profile.profile_fields(rows.selectExpr("feed", "at", "parse_json(text) AS doc"), "feed", "at")
+    docs = {(r["path"], r["type"]): (r["docs"], r["occurrences"]) for r in found.collect()}
+    assert docs["$", "object"] == (10, 10) and docs["$.a[]", "number"] == (9, 18) and docs["$.a.b.c.d.e", "number"] == (1, 1)
+    assert [s.count() for s in stored] == [1, 0]
