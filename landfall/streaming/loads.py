@@ -74,14 +74,16 @@ def _load(objects: DataFrame, lines: DataFrame, folder: str, feed: str, loaded_b
         F.when(F.col("last_modified").isNotNull(), is_single_json_value(text)).alias("lands"), is_blank(F.col("line")).alias("blank"),
     ).persist()
     path = f"{folder}/{feed}_raw/load={load}"
+    record = None
     try:
         counts = rows.groupBy(F.col("source_file").alias("path")).agg(
             F.count_if("lands").alias("rows_loaded"), F.count_if(~F.col("lands") & ~F.col("blank")).alias("malformed")
         )
+        # Kept, so that the task that writes it as one file counts nothing.
         record = new.select("path").join(counts, "path", "left").select(
             "path", F.lit(feed).alias("feed"), F.lit(loaded_by).alias("loaded_by"),
             *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_loaded", "malformed")], now.alias("loaded_at"), F.lit(load).alias("load"),
-        )
+        ).persist()
         n, malformed, first_bad = record.agg(F.count(F.lit(1)), F.sum("malformed"), F.min(F.when(F.col("malformed") > 0, F.col("path")))).first()
         if loaded_by == BACKFILL and malformed:
             raise stage.MalformedLineError(f"{malformed} malformed lines, the first in {first_bad}; the {feed} backfill loaded nothing")
@@ -95,8 +97,9 @@ def _load(objects: DataFrame, lines: DataFrame, folder: str, feed: str, loaded_b
         remove_folder(spark, path)
         raise
     finally:
-        rows.unpersist()
-        new.unpersist()
+        for kept in (record, rows, new):
+            if kept is not None:
+                kept.unpersist()
 
 
 def backfill(files: DataFrame, lines: DataFrame, root: str, feed: str, before: str, folder: str) -> int:
