@@ -33,12 +33,12 @@ _TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
 
 def trim_line(line: Column) -> Column:
     """Strip leading and trailing spaces, tabs and carriage returns."""
-    return F.regexp_replace(line, r"^[ \t\r]+|[ \t\r]+$", "")
+    return F.btrim(line, F.lit(" \t\r"))
 
 
 def is_blank(line: Column) -> Column:
     """True when nothing but white space is left after trimming."""
-    return F.regexp_replace(line, r"^\s+|\s+$", "") == F.lit("")
+    return ~line.rlike(r"\S")
 
 
 def is_single_json_value(text: Column) -> Column:
@@ -49,17 +49,27 @@ def is_single_json_value(text: Column) -> Column:
     Wrapping the text as ``[text,0]`` and asking for exactly two array
     elements rejects a stray ``}`` or a second document.  Text that closes
     the array itself, such as ``1,2]``, needs a comma after its first value,
-    which ``{"v":text}`` allows before a field name only.
+    which ``{"v":text}`` allows before a field name only.  That object holds
+    the whole first value, so parsing it is the strict test as well.
     """
     wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
     return (
         (text != F.lit(""))
-        & F.try_parse_json(text).isNotNull()
-        & F.coalesce(F.json_array_length(wrapped) == F.lit(2), F.lit(False))
         & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+        & F.coalesce(F.json_array_length(wrapped) == F.lit(2), F.lit(False))
     )
 
 
+def once(column: Column) -> Column:
+    """``column``, computed once for each row however often the result is used.
+
+    Spark copies an expression to every place that names it, so a document
+    would be parsed anew for each of its fields.  It doesn't copy what a
+    generator yields.  A ``select`` takes one such column.
+    """
+    return F.explode(F.array(column))
+
+
 def parse(text: Column) -> Column:
     """Parse JSON text into a VARIANT; NULL when it is not valid JSON."""
     return F.try_parse_json(text)

@@ -129,14 +129,12 @@ def replay(
             F.max_by("update_values", F.when(F.col("update_values").isNotNull() & (F.col(batch) > F.col("start")), F.col(batch))).alias("latest"),
         )
         .filter("present")
-        .select(*keys, F.col("start").alias(batch), "latest")
+        .select(*keys, F.col("start").alias(batch), "latest", F.lit(True).alias("kept"))
     )
-    rows = changes.filter((F.col("action") == F.lit(INSERT)) & ~_any_null(keys)).select(batch, *cols)
-    kept = rows.join(final, [*keys, batch]).select(
-        *keys, *[F.when(F.col("latest").isNull(), F.col(v)).otherwise(F.col("latest")[v]).alias(v) for v in values]
-    )
-    loose = changes.filter((F.col("action") == F.lit(INSERT)) & _any_null(keys)).select(*cols)
-    return kept.unionByName(loose)
+    # One pass takes the inserts of both kinds: those that are left, and those whose key has a NULL part.
+    rows = changes.filter(F.col("action") == F.lit(INSERT)).select(batch, *cols)
+    left = rows.join(final, [*keys, batch], "left").filter(F.col("kept") | _any_null(keys))
+    return left.select(*keys, *[F.when(F.col("latest").isNull(), F.col(v)).otherwise(F.col("latest")[v]).alias(v) for v in values])
 
 
 def row_counts_by_batch(changes: DataFrame, keys: Sequence[str], values: Sequence[str], position: Sequence[str], batch: str = "batch_minute") -> DataFrame:

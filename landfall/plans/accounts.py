@@ -33,13 +33,13 @@ def landed_accounts(spark: SparkSession, folder: str, root: str = STAGE_ROOT) ->
 
 def typed_accounts(landed: DataFrame, strict: bool = True) -> DataFrame:
     """Landed rows with the seven typed account values and their ``batch_minute``."""
-    doc = jv.parse(F.col("raw_json"))
-    return landed.select(
+    docs = landed.select("*", jv.once(jv.parse(F.col("raw_json"))).alias("doc"))
+    return docs.select(
         "source_file",
         "line_no",
         "arrived_at",
         trunc_ntz("minute", "arrived_at").alias("batch_minute"),
-        *jv.values(doc, jv.ACCOUNT_FIELDS, strict),
+        *jv.values(F.col("doc"), jv.ACCOUNT_FIELDS, strict),
     )
 
 

@@ -37,7 +37,7 @@ def document_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     files, lines, _ = od.stage_tables(spark, folder)
     landed = None
     for feed in stage.FEED_PATTERNS:
-        rows = stage.landed_rows(files, lines, ROOT, feed).select(F.lit(feed).alias("feed"), "arrived_at", jv.parse(F.col("raw_json")).alias("doc"))
+        rows = stage.landed_rows(files, lines, ROOT, feed).select(F.lit(feed).alias("feed"), "arrived_at", jv.once(jv.parse(F.col("raw_json"))).alias("doc"))
         landed = rows if landed is None else landed.unionByName(rows)
     return json_profile.profile_fields(landed, "feed", "arrived_at")
 

@@ -48,8 +48,7 @@ def landed_orders(spark: SparkSession, folder: str, root: str = STAGE_ROOT) -> D
 
 def typed_documents(rows: DataFrame, strict: bool = True) -> DataFrame:
     """Add the typed document fields and the parsed ``doc`` VARIANT to rows holding ``raw_json``."""
-    doc = jv.parse(F.col("raw_json"))
-    with_doc = rows.withColumn("doc", doc)
+    with_doc = rows.select("*", jv.once(jv.parse(F.col("raw_json"))).alias("doc"))
     fields = {**jv.ORDER_FIELDS, **{k: v for k, v in jv.CUSTOMER_FIELDS.items() if k != "customer_id"}}
     return with_doc.select("*", *jv.values(F.col("doc"), fields, strict))
 
@@ -149,7 +148,8 @@ def cast_error_rows(changes: DataFrame) -> DataFrame:
     with ``Cast error`` instead of failing their batch.
     """
     inserts = changes.filter(F.col("action") == F.lit("INSERT"))
-    return inserts.filter(has_cast_error(jv.parse(F.col("raw_json")))).select(
+    docs = inserts.select("*", jv.once(jv.parse(F.col("raw_json"))).alias("doc"))
+    return docs.filter(has_cast_error(F.col("doc"))).select(
         F.col("batch_minute").alias("rejected_at"),
         "source_file",
         "line_no",

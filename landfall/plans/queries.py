@@ -512,20 +512,19 @@ def item_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     docs = _landed_docs(spark, folder)
     elems = jv.array_elements(F.col("doc"), "$.items")
     ids = F.transform(elems, lambda e: jv.value(e, "$.item_id", "bigint"))
-    known = F.filter(ids, lambda x: x.isNotNull())
-    repeats = F.filter(known, lambda x, i: F.array_position(known, x) != i + 1)
-    return (
-        docs.filter(elems.isNotNull())
-        .select(
-            "source_file",
-            "line_no",
-            "order_id",
-            F.size(elems).cast("bigint").alias("elements"),
-            F.size(F.filter(ids, lambda x: x.isNull())).cast("bigint").alias("null_ids"),
-            F.size(F.array_distinct(repeats)).cast("bigint").alias("repeated_ids"),
-        )
-        .filter("null_ids > 0 OR repeated_ids > 0")
-    )
+    docs = docs.select("source_file", "line_no", "order_id", jv.once(ids).alias("ids")).filter(F.col("ids").isNotNull())
+    # In order, so that equal ids are neighbours.
+    known = F.sort_array(F.filter("ids", lambda x: x.isNotNull()))
+    docs = docs.select("*", jv.once(known).alias("known"))
+    repeats = F.filter("known", lambda x, i: x == F.get("known", i - 1))
+    return docs.select(
+        "source_file",
+        "line_no",
+        "order_id",
+        F.size("ids").cast("bigint").alias("elements"),
+        (F.size("ids") - F.size("known")).cast("bigint").alias("null_ids"),
+        F.size(F.array_distinct(repeats)).cast("bigint").alias("repeated_ids"),
+    ).filter("null_ids > 0 OR repeated_ids > 0")
 
 
 def items_per_order_distribution(spark: SparkSession, folder: str) -> DataFrame:

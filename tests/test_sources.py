@@ -106,3 +106,10 @@ def test_line_numbers_do_not_depend_on_the_splits(spark, tmp_path):
             assert landed == {i for i, line in enumerate(lines, 1) if line.startswith('{"')}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_document_is_parsed_once_for_all_its_fields(spark):
+    rows = spark.createDataFrame([('{"order_id": 1, "status": "PENDING", "customer": {"customer_id": 2}}',)], "raw_json string")
+    found = od.typed_documents(rows).filter("order_id > 0 AND customer_id > 0 AND status = 'PENDING'").select("order_id", "status")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+    assert found.collect() == [(1, "PENDING")]
