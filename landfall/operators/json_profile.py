@@ -10,30 +10,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.json_values import once
 from landfall.streaming.state import checkpoint_state
 
 #: Levels that one pass visits.
 LEVELS = 4
-_NODES = "array<struct<path:string,value:variant>>"
+_NODES = "array<struct<path:string,value:variant,kind:string>>"
 _SEEN = "array<struct<path:string,type:string>>"
 
 
-def json_type(v: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null`` for a VARIANT."""
-    kind = F.schema_of_variant(v)
+def _node(path: Column, value: Column) -> Column:
+    """A value with its path and its schema, which takes a walk through all of it and is asked for several times."""
+    return F.struct(path.alias("path"), value.alias("value"), F.schema_of_variant(value).alias("kind"))
+
+
+def json_type(kind: Column) -> Column:
+    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null`` for the schema of a VARIANT."""
     out = F.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
     return out.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null").otherwise("number")
 
 
 def _children(node: Column) -> Column:
     """The members of an object or the elements of an array, with their paths; none for any other value."""
-    v, path = node["value"], node["path"]
-    kind = F.schema_of_variant(v)
+    v, path, kind = node["value"], node["path"], node["kind"]
     members = F.transform(
         F.map_entries(F.variant_get(v, "$", "map<string,variant>")),
-        lambda m: F.struct(F.concat(path, F.lit("."), m["key"]).alias("path"), m["value"].alias("value")),
+        lambda m: _node(F.concat(path, F.lit("."), m["key"]), m["value"]),
     )
-    elements = F.transform(F.variant_get(v, "$", "array<variant>"), lambda e: F.struct(F.concat(path, F.lit("[]")).alias("path"), e.alias("value")))
+    elements = F.transform(F.variant_get(v, "$", "array<variant>"), lambda e: _node(F.concat(path, F.lit("[]")), e))
     return F.when(kind.startswith("OBJECT"), members).when(kind.startswith("ARRAY"), elements).otherwise(F.array().cast(_NODES))
 
 
@@ -46,16 +50,16 @@ def profile_fields(documents: DataFrame, group: str, time: str, doc: str = "doc"
     name, an element adds ``[]``.  A NULL ``doc`` has no fields.
     """
     spark = documents.sparkSession
-    root = F.array(F.struct(F.lit("$").alias("path"), F.col(doc).alias("value")))
+    root = F.array(_node(F.lit("$"), F.col(doc)))
     rows = documents.filter(F.col(doc).isNotNull()).select(group, time, root.alias("open"), F.array().cast(_SEEN).alias("seen"))
     done = None
     while True:
         for _ in range(LEVELS):
-            types = F.transform("open", lambda n: F.struct(n["path"].alias("path"), json_type(n["value"]).alias("type")))
+            types = F.transform("open", lambda n: F.struct(n["path"].alias("path"), json_type(n["kind"]).alias("type")))
             rows = rows.select(group, time, F.flatten(F.transform("open", _children)).alias("open"), F.concat("seen", types).alias("seen"))
         # A document's fields take many times its size, so those that are complete go straight to the counts.
         deeper = F.size("open") > 0
-        finished = rows.select(group, time, F.when(deeper, F.array().cast(_SEEN)).otherwise(F.col("seen")).alias("seen"))
+        finished = rows.select(group, time, once(F.when(deeper, F.array().cast(_SEEN)).otherwise(F.col("seen"))).alias("seen"))
         done = finished if done is None else done.unionByName(finished)
         rows = checkpoint_state(spark, rows.filter(deeper))
         if rows.isEmpty():
