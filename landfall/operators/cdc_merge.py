@@ -24,7 +24,9 @@ Two implementations share these rules:
   every event follows from the last set/reset event and the parity of the
   toggles since, which window functions give without visiting batches one
   by one.  The rows of a present key are the inserts of the batch that last
-  made it present, carrying the values of the last update after that.
+  made it present, carrying the values of the last update after that.  Only
+  keys that an edit updates or deletes go through this; any other keeps the
+  inserts of its first batch.
 """
 
 from __future__ import annotations
@@ -56,18 +58,18 @@ def key_events(changes: DataFrame, keys: Sequence[str], values: Sequence[str], p
     """One row per (key, batch) with its event kind and the winning update values.
 
     Map-side partial aggregation runs before the shuffle, so a hot key sends
-    one small record per batch rather than all of its change rows.
+    one small record per batch rather than all of its change rows.  Values
+    are only compared among the updates, which are few.
     """
-    upd = _is(INSERT, True)
-    pos = F.struct(*position)
+    known = changes.filter(~_any_null(keys))
+    updates = known.filter(_is(INSERT, True)).groupBy(*keys, batch).agg(F.max_by(F.struct(*values), F.struct(*position)).alias("update_values"))
     return (
-        changes.filter(~_any_null(keys))
-        .groupBy(*keys, batch)
+        known.groupBy(*keys, batch)
         .agg(
             F.max(_is(DELETE, False).cast("int")).alias("has_delete"),
             F.count_if(F.col("action") == F.lit(INSERT)).alias("n_insert"),
-            F.max_by(F.struct(*values), F.when(upd, pos)).alias("update_values"),
         )
+        .join(updates, [*keys, batch], "left")
         .withColumn(
             "kind",
             F.when((F.col("has_delete") == 1) & (F.col("n_insert") > 0), F.lit(_TOGGLE))
@@ -117,23 +119,26 @@ def replay(
     ``is_update`` and the ``position`` columns that rank rows of one batch
     (greatest wins).  Returns ``keys + values``.
     """
-    cols = list(keys) + list(values)
-    ev = presence(key_events(changes, keys, values, position, batch), keys, batch)
+    known = changes.filter(~_any_null(keys))
+    inserts = changes.filter(F.col("action") == F.lit(INSERT))
+    edited = known.filter(_is(DELETE, False) | _is(INSERT, True)).select(*keys).distinct()
+    ev = presence(key_events(known.join(edited, list(keys), "left_semi"), keys, values, position, batch), keys, batch)
     whole = Window.partitionBy(*keys)
     ev = ev.withColumn("start", F.max(F.when(F.col("became_present"), F.col(batch))).over(whole))
-    final = (
-        ev.groupBy(*keys)
-        .agg(
-            F.max_by("present", batch).alias("present"),
-            F.first("start").alias("start"),
-            F.max_by("update_values", F.when(F.col("update_values").isNotNull() & (F.col(batch) > F.col("start")), F.col(batch))).alias("latest"),
-        )
-        .filter("present")
-        .select(*keys, F.col("start").alias(batch), "latest", F.lit(True).alias("kept"))
+    by_edits = ev.groupBy(*keys).agg(
+        F.max_by("present", batch).alias("present"),
+        F.first("start").alias("start"),
+        F.max_by("update_values", F.when(F.col("update_values").isNotNull() & (F.col(batch) > F.col("start")), F.col(batch))).alias("latest"),
+    ).select(*keys, F.when(F.col("present"), F.col("start")).alias("start"), "latest")
+    # Without edits the first batch that inserts a key gives its rows, and later ones do nothing.
+    repeated = (
+        inserts.filter(~_any_null(keys)).groupBy(*keys).agg(F.min(batch).alias("start"), F.max(batch).alias("last"))
+        .filter("start < last").join(edited, list(keys), "left_anti")
+        .select(*keys, "start", F.lit(None).cast(by_edits.schema["latest"].dataType).alias("latest"))
     )
-    # One pass takes the inserts of both kinds: those that are left, and those whose key has a NULL part.
-    rows = changes.filter(F.col("action") == F.lit(INSERT)).select(batch, *cols)
-    left = rows.join(final, [*keys, batch], "left").filter(F.col("kept") | _any_null(keys))
+    # All other keys, and those with a NULL part, keep every insert, so only these few have to be looked up.
+    special = by_edits.unionByName(repeated).withColumn("special", F.lit(True))
+    left = inserts.select(batch, *keys, *values).join(special, list(keys), "left").filter(F.col("special").isNull() | (F.col(batch) == F.col("start")))
     return left.select(*keys, *[F.when(F.col("latest").isNull(), F.col(v)).otherwise(F.col("latest")[v]).alias(v) for v in values])
 
 
