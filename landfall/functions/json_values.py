@@ -77,15 +77,21 @@ def parse(text: Column) -> Column:
 
 def _read(v: Column, path: str, type_name: str, strict: bool) -> Column:
     # Through text, as a VARIANT would turn ``true`` into 1 and take times that are cut short.
-    text = (F.variant_get if strict else F.try_variant_get)(v, path, "string")
+    return convert((F.variant_get if strict else F.try_variant_get)(v, path, "string"), type_name, strict)
+
+
+def convert(text: Column, type_name: str, strict: bool = True) -> Column:
+    """The text of a JSON value as ``type_name`` under the rules above."""
     if type_name == "string":
         return text
     if type_name == "timestamp_ntz":
         text = F.when(text.rlike(_TIME), text).when(text.isNotNull(), F.concat(F.lit("not a time: "), text))
     steps = [_INTEGER_READ_TYPE, "bigint"] if type_name == "bigint" else [type_name]
+    out = text
     for step in steps:
-        text = text.cast(step) if strict else text.try_cast(step)
-    return text
+        out = out.cast(step) if strict else out.try_cast(step)
+    # Plain integers, which are nearly all, need no decimal.
+    return F.coalesce(text.try_cast("bigint"), out) if type_name == "bigint" else out
 
 
 def value(v: Column, path: str, type_name: str, strict: bool = True) -> Column:
@@ -109,6 +115,11 @@ def values(v: Column, fields: Mapping[str, tuple[str, str]], strict: bool = True
     return [value(v, path, t, strict).alias(name) for name, (path, t) in fields.items()]
 
 
+def converted(texts: str, fields: Mapping[str, tuple[str, str]], strict: bool = True) -> list[Column]:
+    """Like :func:`values`, from a column that holds the texts of the fields (:data:`DOCUMENT_TEXTS` or an item of it)."""
+    return [convert(F.col(texts + path[1:]), t, strict).alias(name) for name, (path, t) in fields.items()]
+
+
 def any_cast_failed(v: Column, fields: Mapping[str, tuple[str, str]]) -> Column:
     """True when any of ``fields`` fails to convert."""
     flags = [cast_failed(v, path, t) for path, t in fields.values()]
@@ -142,6 +153,11 @@ ITEM_FIELDS = {
     "qty": ("$.qty", "bigint"),
     "unit_price": ("$.unit_price", "decimal(10,2)"),
 }
+#: The texts of all these fields, as one read of a document gives them.
+DOCUMENT_TEXTS = (
+    "struct<order_id:string,order_date:string,status:string,customer:struct<customer_id:string,name:string,email:string,country:string>,"
+    "items:array<struct<item_id:string,product:string,qty:string,unit_price:string>>>"
+)
 # Fields of a flat account record.
 ACCOUNT_FIELDS = {
     "account_id": ("$.account_id", "bigint"),

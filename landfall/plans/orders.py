@@ -17,6 +17,7 @@ from landfall.functions import json_values as jv
 from landfall.functions import rules
 from landfall.operators import cdc_merge
 from landfall.sources import stage
+from landfall.streaming.state import store_rows
 
 # Root URI of the landing stage; paths are routed relative to it.
 STAGE_ROOT = "s3://ridgeway-landing-01/stage/"
@@ -46,19 +47,32 @@ def landed_orders(spark: SparkSession, folder: str, root: str = STAGE_ROOT) -> D
     return stage.landed_rows(files, lines, root, "orders")
 
 
+def read_documents(rows: DataFrame) -> DataFrame:
+    """Store rows holding ``raw_json`` with ``texts``, the texts of all fields of their document.
+
+    For plans that use the rows several times: each use then converts the
+    fields that it needs and parses nothing.
+    """
+    texts = F.try_variant_get(jv.parse(F.col("raw_json")), "$", jv.DOCUMENT_TEXTS)
+    return store_rows(rows.sparkSession, rows.select("*", jv.once(texts).alias("texts")))
+
+
 def typed_documents(rows: DataFrame, strict: bool = True) -> DataFrame:
-    """Add the typed document fields and the parsed ``doc`` VARIANT to rows holding ``raw_json``."""
-    with_doc = rows.select("*", jv.once(jv.parse(F.col("raw_json"))).alias("doc"))
+    """Add the typed document fields to rows holding ``raw_json``, and the parsed ``doc`` VARIANT unless they have ``texts``."""
     fields = {**jv.ORDER_FIELDS, **{k: v for k, v in jv.CUSTOMER_FIELDS.items() if k != "customer_id"}}
+    if "texts" in rows.columns:
+        return rows.select("*", *jv.converted("texts", fields, strict))
+    with_doc = rows.select("*", jv.once(jv.parse(F.col("raw_json"))).alias("doc"))
     return with_doc.select("*", *jv.values(F.col("doc"), fields, strict))
 
 
 def typed_items(docs: DataFrame, strict: bool = True) -> DataFrame:
     """One row per element of ``$.items`` (when it is an array) with its 1-based ``item_no``."""
-    exploded = docs.select(
-        "*", F.posexplode(jv.array_elements(F.col("doc"), "$.items")).alias("item_pos", "elem")
-    ).withColumn("item_no", (F.col("item_pos") + 1).cast("int"))
-    return exploded.select("*", *jv.values(F.col("elem"), jv.ITEM_FIELDS, strict)).drop("item_pos")
+    read = "texts" in docs.columns
+    elements = F.col("texts.items") if read else jv.array_elements(F.col("doc"), "$.items")
+    exploded = docs.select("*", F.posexplode(elements).alias("item_pos", "elem")).withColumn("item_no", (F.col("item_pos") + 1).cast("int"))
+    fields = jv.converted("elem", jv.ITEM_FIELDS, strict) if read else jv.values(F.col("elem"), jv.ITEM_FIELDS, strict)
+    return exploded.select("*", *fields).drop("item_pos")
 
 
 def clean_orders(changes: DataFrame, strict: bool = True, batch: str = "batch_minute") -> DataFrame:
@@ -76,9 +90,11 @@ def customer_candidates(changes: DataFrame, strict: bool = True, batch: str = "b
 def distinct_customers(docs: DataFrame, batch: str = "batch_minute") -> DataFrame:
     """The customer change rows of typed documents, de-duplicated like :func:`customer_candidates`."""
     docs = docs.filter(rules.customer_qualifies(F.col("customer_id"), F.col("email")))
-    return docs.groupBy(batch, *CUSTOMER_KEY, *CUSTOMER_VALUES, "action", "is_update").agg(
-        F.max(F.struct(*POSITION)).alias("pos")
-    )
+    columns = [batch, *CUSTOMER_KEY, *CUSTOMER_VALUES, "action", "is_update"]
+    updates = docs.filter("is_update").groupBy(*columns).agg(F.max(F.struct(*POSITION)).alias("pos"))
+    # Only updates are ranked by position.
+    others = docs.filter("NOT is_update").select(*columns).distinct()
+    return updates.unionByName(others.withColumn("pos", F.lit(None).cast(updates.schema["pos"].dataType)))
 
 
 def clean_customers(changes: DataFrame, strict: bool = True, batch: str = "batch_minute") -> DataFrame:
@@ -99,6 +115,13 @@ def clean_items(changes: DataFrame, strict: bool = True, batch: str = "batch_min
     return cdc_merge.replay(cands, ITEM_KEY, ITEM_VALUES, [*POSITION, "item_no"], batch).select(*ITEM_KEY, *ITEM_VALUES)
 
 
+def _element(items: DataFrame) -> Column:
+    """The element of typed items as a VARIANT."""
+    if "doc" in items.columns:
+        return F.col("elem")
+    return F.get(jv.array_elements(jv.parse(F.col("raw_json")), "$.items"), F.col("item_no") - 1)
+
+
 def dead_letters(changes: DataFrame, strict: bool = True, strict_nulls: bool = False) -> DataFrame:
     """Rejected documents and items of every ``INSERT`` change row, one reason each.
 
@@ -127,7 +150,7 @@ def dead_letters(changes: DataFrame, strict: bool = True, strict_nulls: bool = F
         "item_no",
         F.lit(rules.ITEM_SOURCE).alias("source_table"),
         rules.item_reject_reason(F.col("qty"), F.col("unit_price"), strict_nulls).alias("error_message"),
-        F.to_json(F.col("elem")).alias("raw_row"),
+        F.to_json(_element(items)).alias("raw_row"),
     ).filter(F.col("error_message").isNotNull())
     return doc_rejects.unionByName(item_rejects)
 

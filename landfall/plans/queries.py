@@ -21,7 +21,7 @@ from landfall.plans import accounts as acc
 from landfall.plans import orders as od
 from landfall.sources import changes as chg
 from landfall.sources import stage
-from landfall.streaming.state import checkpoint_state
+from landfall.streaming.state import checkpoint_state, store_rows
 
 ROOT = od.STAGE_ROOT
 # The day incremental loading began: files that arrived earlier form the backfill and the initial load.
@@ -36,12 +36,16 @@ def _ts(value: str):
 
 
 def _changes(spark, folder):
+    files, lines, edits = od.stage_tables(spark, folder)
+    landed = store_rows(spark, stage.landed_rows(files, lines, ROOT, "orders"))
+    return chg.change_stream(landed, edits)
+
+
+def _documents(spark, folder):
     # Staged once, like the staging table every consumer of a batch reads:
     # the merge, the rejects and the reports then share one copy of the
     # change rows instead of re-deriving them from the stage per use.
-    files, lines, edits = od.stage_tables(spark, folder)
-    landed = checkpoint_state(spark, stage.landed_rows(files, lines, ROOT, "orders"))
-    return checkpoint_state(spark, chg.change_stream(landed, edits))
+    return od.read_documents(_changes(spark, folder))
 
 
 def _account_rows(spark, folder):
@@ -159,39 +163,39 @@ def edit_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Final clean orders after the change-aware merge of every batch."""
-    return od.clean_orders(_changes(spark, folder))
+    return od.clean_orders(_documents(spark, folder))
 
 
 def orders_clean_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Final clean customers, from the customer object of each order document."""
-    return od.clean_customers(_changes(spark, folder))
+    return od.clean_customers(_documents(spark, folder))
 
 
 def orders_clean_items(spark: SparkSession, folder: str) -> DataFrame:
     """Final clean order items, merged on order and item id."""
-    return od.clean_items(_changes(spark, folder))
+    return od.clean_items(_documents(spark, folder))
 
 
 def orders_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected document and item with one reason and its batch time."""
-    return od.dead_letters(_changes(spark, folder)).select(*od.DEAD_LETTER_COLUMNS)
+    return od.dead_letters(_documents(spark, folder)).select(*od.DEAD_LETTER_COLUMNS)
 
 
 def orders_batch_runs(spark: SparkSession, folder: str) -> DataFrame:
     """One record per orders run with the table sizes it left behind."""
-    return od.batch_runs(_changes(spark, folder))
+    return od.batch_runs(_documents(spark, folder))
 
 
 def orders_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders under the upsert option: a re-sent known order replaces the stored row."""
-    docs = od.typed_documents(_changes(spark, folder))
+    docs = od.typed_documents(_documents(spark, folder))
     q = docs.filter(rules.order_qualifies(F.col("order_id"), F.col("customer_id"), F.col("status")))
     return cdc_merge.upsert_replay(q, od.ORDER_KEY, od.ORDER_VALUES, od.POSITION).select(*od.ORDER_KEY, *od.ORDER_VALUES)
 
 
 def orders_scd2_dedupe_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders when each batch is first cut to the newest document of every order."""
-    docs = od.typed_documents(_changes(spark, folder))
+    docs = od.typed_documents(_documents(spark, folder))
     good = docs.filter(rules.order_qualifies(F.col("order_id"), F.col("customer_id"), F.col("status")))
     columns = ["batch_minute", *od.ORDER_KEY, *od.ORDER_VALUES, "action", "is_update", *od.POSITION]
     rest = [c for c in columns if c not in ("batch_minute", "order_id", "action")]
@@ -205,9 +209,9 @@ def orders_scd2_dedupe_by_key(spark: SparkSession, folder: str) -> DataFrame:
 def orders_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders when the merge runs once a day on the day's net changes."""
     files, lines, edits = od.stage_tables(spark, folder)
-    landed = stage.landed_rows(files, lines, ROOT, "orders")
+    landed = store_rows(spark, stage.landed_rows(files, lines, ROOT, "orders"))
     daily = chg.change_stream(landed, edits, "day").filter(F.col("batch_minute") <= _ts(DAILY_MERGE_LAST_DAY))
-    return od.clean_orders(daily)
+    return od.clean_orders(od.read_documents(daily))
 
 
 def cast_error_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +221,7 @@ def cast_error_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def dead_letters_strict_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Dead letters under the option that also rejects a missing status, quantity or price."""
-    return od.dead_letters(_changes(spark, folder), strict_nulls=True).select(
+    return od.dead_letters(_documents(spark, folder), strict_nulls=True).select(
         "rejected_at", "source_file", "line_no", "item_no", "source_table", "error_message"
     )
 
@@ -289,7 +293,7 @@ def row_conservation_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _order_items(spark, folder):
-    ch = _changes(spark, folder)
+    ch = _documents(spark, folder)
     return od.clean_orders(ch), od.clean_items(ch)
 
 
@@ -321,20 +325,20 @@ def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_by_units(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
     """The products with the most units in the clean items (ties at the boundary included)."""
-    items = od.clean_items(_changes(spark, folder))
+    items = od.clean_items(_documents(spark, folder))
     per = items.groupBy("product").agg(F.sum("qty").alias("units"), F.count(F.lit(1)).alias("item_rows"))
     return ordering.top_ranked(per, F.col("units"), limit).select("rank", "product", F.col("units").cast("bigint"), "item_rows")
 
 
 def country_customer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Clean customer rows and distinct customers per stored country text."""
-    c = od.clean_customers(_changes(spark, folder))
+    c = od.clean_customers(_documents(spark, folder))
     return c.groupBy("country").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("customer_id").alias("customers"))
 
 
 def orders_missing_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders whose customer is not in the clean customers table."""
-    ch = _changes(spark, folder)
+    ch = _documents(spark, folder)
     return od.clean_orders(ch).join(od.clean_customers(ch).select("customer_id"), "customer_id", "left_anti").select(
         *od.ORDER_KEY, *od.ORDER_VALUES
     )
@@ -348,7 +352,7 @@ def items_without_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_price_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Products sold at more than one unit price."""
-    items = od.clean_items(_changes(spark, folder)).filter(F.col("product").isNotNull())
+    items = od.clean_items(_documents(spark, folder)).filter(F.col("product").isNotNull())
     return (
         items.groupBy("product")
         .agg(
@@ -363,7 +367,7 @@ def product_price_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def sorted_clean_items(spark: SparkSession, folder: str) -> DataFrame:
     """Clean items in composite key order (nulls last) with their position."""
-    items = od.clean_items(_changes(spark, folder))
+    items = od.clean_items(_documents(spark, folder))
     orders = [F.col("order_id").asc_nulls_last(), F.col("item_id").asc_nulls_last()]
     out = ordering.positions(items, ["order_id", "item_id"], orders)
     return out.select("pos", *od.ITEM_KEY, *od.ITEM_VALUES).orderBy("pos")
@@ -371,14 +375,14 @@ def sorted_clean_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Dead letters newest first; rows of one batch share a rank."""
-    dl = od.dead_letters(_changes(spark, folder))
+    dl = od.dead_letters(_documents(spark, folder))
     out = ordering.positions(dl, ["rejected_at"], [F.col("rejected_at").desc()], name="rank")
     return out.select("rank", "rejected_at", "source_file", "line_no", "item_no", "source_table", "error_message").orderBy("rank")
 
 
 def dead_letter_reasons_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily dead-letter counts per source table and reason."""
-    dl = od.dead_letters(_changes(spark, folder))
+    dl = od.dead_letters(_documents(spark, folder))
     return dl.groupBy(F.to_date("rejected_at").alias("day"), "source_table", "error_message").agg(
         F.count(F.lit(1)).alias("rejects"), F.count_distinct("source_file", "line_no").alias("documents")
     )
@@ -386,7 +390,7 @@ def dead_letter_reasons_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_rate_monitor(spark: SparkSession, folder: str, limit: float = 2.0) -> DataFrame:
     """Hourly rejects per reason against the previous hour, flagged above ``limit`` times it."""
-    dl = od.dead_letters(_changes(spark, folder))
+    dl = od.dead_letters(_documents(spark, folder))
     hourly = dl.groupBy(trunc_ntz("hour", "rejected_at").alias("hour"), "error_message").agg(F.count(F.lit(1)).alias("n"))
     everywhere = Window.partitionBy()
     spans = hourly.select(
@@ -406,7 +410,7 @@ def reject_rate_monitor(spark: SparkSession, folder: str, limit: float = 2.0) ->
 
 def top_customers_share(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
     """Customers ranked by clean order count with their share of all orders."""
-    orders = checkpoint_state(spark, od.clean_orders(_changes(spark, folder)))
+    orders = checkpoint_state(spark, od.clean_orders(_documents(spark, folder)))
     n = _scalar(orders.agg(F.count(F.lit(1))))
     per = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
     top = ordering.top_ranked(per, F.col("orders"), limit)
@@ -420,7 +424,7 @@ def table_counts(spark: SparkSession, folder: str, last_run: str | None = None)
     """
     files, lines, _ = od.stage_tables(spark, folder)
     landed = stage.landed_rows(files, lines, ROOT, "orders")
-    ch = _changes(spark, folder)
+    ch = _documents(spark, folder)
     pending = ch.filter(F.col("batch_minute") > _ts(last_run)) if last_run else ch.limit(0)
     parts = [
         ("orders_raw", landed),
@@ -445,7 +449,7 @@ def approx_distinct_customers_per_day(spark: SparkSession, folder: str) -> DataF
     The first stage shrinks to one row per customer and day before the second
     shuffle, so a day with many orders costs no more than its customers.
     """
-    orders = od.clean_orders(_changes(spark, folder)).filter(F.col("order_date").isNotNull()).withColumn("day", F.to_date("order_date"))
+    orders = od.clean_orders(_documents(spark, folder)).filter(F.col("order_date").isNotNull()).withColumn("day", F.to_date("order_date"))
     by_customer = orders.groupBy("day", "customer_id").agg(F.count(F.lit(1)).alias("orders"))
     return by_customer.groupBy("day").agg(F.count("customer_id").alias("customers"), F.sum("orders").alias("orders"))
 
@@ -580,7 +584,7 @@ def hourly_landing_report(docs: DataFrame) -> DataFrame:
 
 def order_status_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history of order status, one version per status change, batch by batch."""
-    docs = od.typed_documents(_changes(spark, folder)).filter(F.col("action") == F.lit("INSERT"))
+    docs = od.typed_documents(_documents(spark, folder)).filter(F.col("action") == F.lit("INSERT"))
     q = docs.filter(rules.order_qualifies(F.col("order_id"), F.col("customer_id"), F.col("status")))
     rows = q.select("order_id", "status", "customer_id", "order_date", "batch_minute")
     v = scd2.replay(rows, "order_id", ["status"], "batch_minute", "batch_minute")
@@ -589,7 +593,7 @@ def order_status_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_scd2_from_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history of customer name, email and country as the documents carry them."""
-    cands = od.customer_candidates(_changes(spark, folder)).filter(F.col("action") == F.lit("INSERT"))
+    cands = od.customer_candidates(_documents(spark, folder)).filter(F.col("action") == F.lit("INSERT"))
     rows = cands.select("customer_id", "name", "email", "country", "batch_minute")
     v = scd2.replay(rows, "customer_id", ["name", "email", "country"], "batch_minute", "batch_minute")
     return v.select("customer_id", "name", "email", "country", "valid_from", "valid_to", "is_current")
@@ -773,7 +777,7 @@ def account_status_durations(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_with_account_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean order with the versions of its customer's accounts valid at the order date."""
-    orders = od.clean_orders(_changes(spark, folder)).select("order_id", "order_date", "customer_id")
+    orders = od.clean_orders(_documents(spark, folder)).select("order_id", "order_date", "customer_id")
     versions = _dimension(spark, folder).select("customer_id", "account_id", "account_type", "status", "balance", "branch", "valid_from", "valid_to")
     orders, versions = checkpoint_state(spark, orders), checkpoint_state(spark, versions)
     return with_intervals(orders, "order_date", versions, "customer_id", "valid_from", "valid_to").drop("valid_from", "valid_to")

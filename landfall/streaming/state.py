@@ -10,6 +10,7 @@ laptop) without that setting gets a fresh private folder.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,17 @@ def checkpoint_state(spark: SparkSession, df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def store_rows(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder beside the checkpoints and read it from there.
+
+    Cuts the lineage like :func:`checkpoint_state`.  Columns are stored apart,
+    so that each later use reads only those it needs.
+    """
+    path = f"{ensure_checkpoint_dir(spark)}/rows-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def query_id(batch: DataFrame) -> str:
     """The id of the streaming query that gives ``batch``, which its checkpoint keeps."""
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 
 from landfall.operators import cdc_merge, scd2
+from landfall.plans import orders as od
 
 T0 = dt.datetime(2026, 6, 1)
 CHANGE_SCHEMA = "batch_minute timestamp_ntz, k bigint, a string, b bigint, action string, is_update boolean, p bigint"
@@ -103,3 +104,20 @@ def test_integrity_report_counts_overlaps_without_pairs(spark):
     )
     got = {r["check"]: r["violations"] for r in scd2.integrity_report(dim, "k").collect()}
     assert got == {"multi_current": 1, "overlap": 1, "reversed": 1, "closed_open": 1, "null_key": 1}
+
+
+def test_stored_documents_are_not_parsed_again(spark):
+    # Documents made up for this test: odd numbers, a missing customer, and items that aren't objects or no array.
+    texts = [
+        '{"order_id":"7","order_date":"2026-06-01T10:00:00","status":"PENDING","customer":{"customer_id":2.5,"email":""},"items":[{"item_id":1,"qty":"2","unit_price":10.005},5,null]}',
+        '{"order_id":8,"status":"PENDING","customer":3,"items":{"item_id":1}}',
+        "5",
+    ]
+    rows = spark.createDataFrame([(T0, "f", i, "INSERT", False, t, T0) for i, t in enumerate(texts)],
+        "batch_minute timestamp_ntz, source_file string, line_no int, action string, is_update boolean, raw_json string, arrived_at timestamp_ntz")
+    stored = od.read_documents(rows)
+    for build in (od.clean_orders, od.clean_customers, od.clean_items):
+        table = build(stored)
+        assert "parseJson" not in table._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(table.collect(), key=str) == sorted(build(rows).collect(), key=str)
+    assert [tuple(map(str, r)) for r in od.clean_items(stored).collect()] == [("7", "1", "None", "2", "10.01")]
