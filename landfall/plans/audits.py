@@ -19,7 +19,7 @@ from landfall.plans import orders as od
 from landfall.plans.queries import ROOT
 from landfall.sources import changes as chg
 from landfall.sources import stage
-from landfall.streaming.state import checkpoint_state, ensure_checkpoint_dir
+from landfall.streaming.state import checkpoint_state, ensure_checkpoint_dir, store_rows
 
 #: Later than any arrival or edit.
 END = "9999-12-31 00:00:00"
@@ -28,8 +28,8 @@ END = "9999-12-31 00:00:00"
 def _orders_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The raw orders table after all edits, and all its change rows."""
     files, lines, edits = od.stage_tables(spark, folder)
-    landed = checkpoint_state(spark, stage.landed_rows(files, lines, ROOT, "orders"))
-    return chg.state_at(landed, edits, END), checkpoint_state(spark, chg.change_stream(landed, edits))
+    landed = store_rows(spark, stage.landed_rows(files, lines, ROOT, "orders"))
+    return chg.state_at(landed, edits, END), od.read_documents(chg.change_stream(landed, edits))
 
 
 def document_field_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def clean_tables_drift(spark: SparkSession, folder: str) -> DataFrame:
     are gone, so the tables move away from what is in the raw table.
     """
     raw, changes = _orders_tables(spark, folder)
-    batch = checkpoint_state(spark, od.one_pass_changes(raw))
+    batch = od.read_documents(od.one_pass_changes(raw))
     none = F.lit(None).cast("bigint")
     parts = [
         ("orders", od.clean_orders, od.ORDER_KEY, F.col("order_id"), none),
