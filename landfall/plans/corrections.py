@@ -25,7 +25,7 @@ from landfall.plans.queries import ROOT
 from landfall.sources import changes as chg
 from landfall.sources import stage
 from landfall.streaming import loads
-from landfall.streaming.state import checkpoint_state, ensure_checkpoint_dir
+from landfall.streaming.state import checkpoint_state, ensure_checkpoint_dir, store_rows
 from landfall.streaming.tables import remove_folder
 
 RECORD_ID = {"orders": "order_id", "accounts": "account_id"}
@@ -117,8 +117,8 @@ def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:
     The clean orders with the repaired ones are written to a new folder.
     """
     files, lines, edits = od.stage_tables(spark, folder)
-    landed = checkpoint_state(spark, stage.landed_rows(files, lines, ROOT, "orders"))
-    clean = checkpoint_state(spark, od.clean_orders(chg.change_stream(landed, edits)))
+    landed = store_rows(spark, stage.landed_rows(files, lines, ROOT, "orders"))
+    clean = checkpoint_state(spark, od.clean_orders(od.read_documents(chg.change_stream(landed, edits))))
     report, merged = repair_statuses(chg.state_at(landed, edits, END), clean)
     write_all({"orders": merged}, _new_folder(spark, "repaired"))
     return report
@@ -129,7 +129,7 @@ def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_tables(landed: DataFrame, edits: DataFrame) -> dict[str, DataFrame]:
     """The three clean tables after all arrivals and edits of a raw orders table."""
-    changes = checkpoint_state(landed.sparkSession, chg.change_stream(landed, edits))
+    changes = od.read_documents(chg.change_stream(landed, edits))
     return {"orders": od.clean_orders(changes), "customers": od.clean_customers(changes), "order_items": od.clean_items(changes)}
 
 
@@ -142,7 +142,7 @@ def recall(landed: DataFrame, edits: DataFrame, objects: DataFrame, to: str) ->
     record there, so no ingest into ``to`` loads them again.
     """
     spark = landed.sparkSession
-    kept = checkpoint_state(spark, landed.join(objects.select(F.col("path").alias("source_file")), "source_file", "left_anti").select(*landed.columns))
+    kept = store_rows(spark, landed.join(objects.select(F.col("path").alias("source_file")), "source_file", "left_anti").select(*landed.columns))
     # Edits of lines that aren't there change nothing.
     before, after = clean_tables(landed, edits), clean_tables(kept, edits)
     made = write_all({"orders_raw": kept} | after, to)
@@ -163,7 +163,7 @@ def recall(landed: DataFrame, edits: DataFrame, objects: DataFrame, to: str) ->
 def faulty_delivery_recall(spark: SparkSession, folder: str, bad_from: str = "2026-05-21 00:00:00", bad_to: str = "2026-06-04 00:00:00") -> DataFrame:
     """Keys of the clean tables that change when the order objects of a faulty delivery are taken back."""
     files, lines, edits = od.stage_tables(spark, folder)
-    landed = checkpoint_state(spark, stage.landed_rows(files, lines, ROOT, "orders"))
+    landed = store_rows(spark, stage.landed_rows(files, lines, ROOT, "orders"))
     when = F.col("last_modified")
     bad = stage.feed_files(files, ROOT, "orders").filter((when >= F.lit(bad_from).cast("timestamp_ntz")) & (when < F.lit(bad_to).cast("timestamp_ntz")))
     return recall(landed, edits, bad, _new_folder(spark, "recall"))
