@@ -178,3 +178,39 @@ def test_accounts_job_repeats_a_failed_batch(spark, tmp_path):
     runs = jobs.recent_runs(jobs.run_log(spark, state), "accounts", 48).collect()
     assert [r["state"] for r in runs if r["batch_id"] == 1] == ["SUCCEEDED"]
     assert sorted(r["state"] for r in runs if r["batch_id"] == 2) == ["FAILED", "SUCCEEDED"]
+
+
+def test_an_accounts_run_writes_its_own_changes_only(spark, tmp_path):
+    import datetime as dt
+
+    state = str(tmp_path)
+    # Account records made up for the test: a thousand accounts in the first minute, then one of them a minute.
+    record = '{"account_id": %d, "customer_id": 7, "account_type": "S", "status": "ACTIVE", "balance": %d, "branch": "B", "updated_at": "2026-06-01T09:%02d:00"}'
+    lines = [(n, 0, 0) for n in range(1000)] + [(5, minute % 3, minute) for minute in range(1, 6)]
+    for number, part in enumerate((lines[:1002], lines[1002:])):
+        rows = [("f", i, record % line, dt.datetime(2026, 6, 1, 9, line[2])) for i, line in enumerate(part)]
+        jobs.apply_accounts_batch(spark, state, spark.createDataFrame(rows, jobs.RAW_SCHEMA), number, dt.datetime(2026, 6, 1, 10), "q")
+    runs = jobs.run_log(spark, state).orderBy("run").collect()
+    assert [r["row_counts"] for r in runs] == [{"rows_in": 1000 if i == 0 else 1, "closed": int(i > 0), "opened": 1000 if i == 0 else 1, "accounts": 1000 + i} for i in range(6)]
+    written = [spark.read.parquet(f"{state}/account_changes/run={r['folder']}").count() for r in runs]
+    assert written == [1000, 2, 2, 2, 2, 2]
+    history = jobs.read_table(spark, state, "accounts").filter("account_id = 5").orderBy("valid_from").collect()
+    assert [(int(r["balance"]), r["valid_from"].minute, r["valid_to"] and r["valid_to"].minute, r["is_current"]) for r in history] == [
+        (0, 0, 1, False), (1, 1, 2, False), (2, 2, 3, False), (0, 3, 4, False), (1, 4, 5, False), (2, 5, None, True)
+    ]
+    assert not [p for p in os.listdir(state) if p.startswith("staged")]
+
+
+def test_a_bad_record_fails_the_run_of_its_minute_only(spark, tmp_path):
+    import datetime as dt
+
+    import pytest
+
+    # Account records made up for the test; the second minute has a balance that is no number.
+    record = '{"account_id": 1, "customer_id": 7, "account_type": "S", "status": "ACTIVE", "balance": %s, "branch": "B", "updated_at": "2026-06-01T09:00:00"}'
+    rows = [("f", i, record % balance, dt.datetime(2026, 6, 1, 9, i)) for i, balance in enumerate(("1", "true", "3"))]
+    with pytest.raises(Exception):
+        jobs.apply_accounts_batch(spark, str(tmp_path), spark.createDataFrame(rows, jobs.RAW_SCHEMA), 1, dt.datetime(2026, 6, 1, 10), "q")
+    runs = jobs.run_log(spark, str(tmp_path)).orderBy("run").collect()
+    assert [(r["state"], r["row_counts"]["accounts"]) for r in runs] == [("SUCCEEDED", 1), ("FAILED", 1)]
+    assert jobs.read_table(spark, str(tmp_path), "accounts").count() == 1
