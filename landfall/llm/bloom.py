@@ -45,6 +45,17 @@ def seen(table: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]
     """
     size = megabytes << 20
     part = size // SLICES
+    bitmap = np.zeros(size, np.uint8)
+    unpack = zstandard.ZstdDecompressor().decompress
+    for i, bits in merged_slices(table, keys, megabytes, times).collect():
+        bitmap[i * part : (i + 1) * part] = np.frombuffer(unpack(bits), np.uint8)
+    return bitmap
+
+
+def merged_slices(table: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]], megabytes: int, times: int = 2) -> DataFrame:
+    """The filter of :func:`seen` in slices, ``slice, bits``, packed so that few keys take little of the driver's memory."""
+    size = megabytes << 20
+    part = size // SLICES
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros(size, np.uint8), np.zeros(size, np.uint8)
@@ -72,12 +83,9 @@ def seen(table: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndarray]
                 once, twice = held.setdefault(i, (np.zeros(part, np.uint8), np.zeros(part, np.uint8)))
                 twice |= more_twice | (once & more_once)
                 once |= more_once
+        pack = zstandard.ZstdCompressor(level=1).compress
         for i, both in held.items():
-            yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "bits": [both[times - 1].tobytes()]})
+            yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "bits": [pack(both[times - 1].tobytes())]})
 
     local = table.mapInArrow(build, "slice int, once binary, twice binary")
-    merged = local.repartition(SLICES, "slice").mapInArrow(merge, "slice int, bits binary")
-    bitmap = np.zeros(size, np.uint8)
-    for row in merged.collect():
-        bitmap[row["slice"] * part : (row["slice"] + 1) * part] = np.frombuffer(row["bits"], np.uint8)
-    return bitmap
+    return local.repartition(SLICES, "slice").mapInArrow(merge, "slice int, bits binary")

@@ -234,6 +234,9 @@ def join_similar(docs: DataFrame, filter_mb: int = 32) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = checkpoint_state(spark, docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, set_id long, bins binary, cells array<long>, ranks array<long>"))
+    # The rows are stored, so nothing reads these again.
+    shared.destroy()
+    frequent.destroy()
     # Equal sets are one node from here on.
     nodes = rows.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first(F.arrays_zip("cells", "ranks")).alias("cells"))
     held = nodes.select("set_id", "size", F.explode("cells").alias("c")).select("set_id", "size", F.col("c.cells").alias("cell"), F.col("c.ranks").alias("rank"))

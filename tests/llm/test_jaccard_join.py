@@ -81,3 +81,15 @@ def test_one_of_each_keeps_columns(spark):
     assert kept.columns == docs.columns
     firsts = {component for _, _, component in brute([r[:2] for r in odd_rows()])}
     assert {r["doc_id"] for r in kept.collect()} - {None} == firsts - {None}
+
+
+def test_a_filter_of_few_keys_reaches_the_driver_packed(spark):
+    import numpy as np
+
+    from landfall.llm import bloom
+
+    keys = lambda batch: iter([np.asarray(batch.column(0)).astype(np.uint64)])
+    table = spark.range(100).union(spark.range(40))
+    assert sum(len(row["bits"]) for row in bloom.merged_slices(table, keys, 8).collect()) < 100_000
+    twice = bloom.seen(table, keys, 8)
+    assert bloom.contains(twice, bloom.probes(np.arange(100, dtype=np.uint64), 8 << 20)).tolist() == [i < 40 for i in range(100)]
