@@ -19,7 +19,7 @@ from landfall.plans import orders as od
 from landfall.plans.queries import ROOT
 from landfall.sources import changes as chg
 from landfall.sources import stage
-from landfall.streaming.state import checkpoint_state, ensure_checkpoint_dir, store_rows
+from landfall.streaming.state import checkpoint_state, ensure_checkpoint_dir
 
 #: Later than any arrival or edit.
 END = "9999-12-31 00:00:00"
@@ -27,9 +27,11 @@ END = "9999-12-31 00:00:00"
 
 def _orders_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The raw orders table after all edits, and all its change rows."""
-    files, lines, edits = od.stage_tables(spark, folder)
-    landed = store_rows(spark, stage.landed_rows(files, lines, ROOT, "orders"))
-    return chg.state_at(landed, edits, END), od.read_documents(chg.change_stream(landed, edits))
+    edits = od.stage_tables(spark, folder)[2]
+    landed = od.store_landed(spark, folder)
+    # Without edits the state of a row is the row.
+    states = [chg.state_at(landed.filter(F.col("edited") == edited), edits.filter(F.lit(edited)), END) for edited in (True, False)]
+    return states[0].unionByName(states[1]), od.change_rows(landed, edits)
 
 
 def document_field_profile(spark: SparkSession, folder: str) -> DataFrame:

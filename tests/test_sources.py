@@ -113,3 +113,31 @@ def test_a_document_is_parsed_once_for_all_its_fields(spark):
     found = od.typed_documents(rows).filter("order_id > 0 AND customer_id > 0 AND status = 'PENDING'").select("order_id", "status")
     assert found._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
     assert found.collect() == [(1, "PENDING")]
+
+
+def test_rows_without_edits_are_not_shuffled_for_the_change_stream(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    from landfall.sources import changes as chg
+
+    # Made-up orders: line 1 is edited, line 2 deleted, line 3 edited in the minute of its arrival, line 9 malformed.
+    path, at = od.STAGE_ROOT + "orders/a.json", lambda minute: dt.datetime(2026, 6, 2, 10, minute)
+    order = lambda n: json.dumps({"order_id": n, "status": "NEW", "customer": {"customer_id": 7}, "items": [{"item_id": 1, "qty": "2"}]})
+    tables = {
+        "stage_files": ([(path, 1, at(0))], "path string, size_bytes bigint, last_modified timestamp_ntz"),
+        "stage_lines": ([(path, n, order(n) if n < 9 else order(n) + "}") for n in range(1, 10)], "path string, line_no int, line string"),
+        "raw_edits": (
+            [(1, path, 1, "UPDATE", order(70), at(5)), (2, path, 2, "DELETE", None, at(6)), (3, path, 3, "UPDATE", order(71), at(0)), (4, path, 9, "DELETE", None, at(7))],
+            "edit_id bigint, path string, line_no int, action string, new_line string, edited_at timestamp_ntz",
+        ),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    files, lines, edits = od.stage_tables(spark, str(tmp_path))
+    found = od.change_rows(od.store_landed(spark, str(tmp_path)), edits)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    wanted = od.with_texts(chg.change_stream(stage.landed_rows(files, lines, od.STAGE_ROOT, "orders"), edits))
+    assert found.columns == wanted.columns
+    assert found.count() == 8 + 2 + 1
+    assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect()))
